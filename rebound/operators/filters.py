@@ -42,7 +42,7 @@ class PurchaseFilter:
         names = {f.name for f in fields(cls)}
         return cls(**{k: v for k, v in data.items() if k in names})
 
-    def _dimension_terms(self) -> list[Column]:
+    def _dimensions_terms(self) -> list[Column]:
         terms = []
         for name in FILTER_DIMENSIONS:
             value = getattr(self, name)
