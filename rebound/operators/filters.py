@@ -145,3 +145,44 @@ def matched_row_counts(
     return ids.join(counts, "filter_id", "left").select(
         "filter_id", F.coalesce("matched_rows", F.lit(0)).cast("bigint").alias("matched_rows")
     )
+
+
+def filter_set_statistics(purchases: DataFrame, filter_sets: DataFrame) -> DataFrame:
+    """Headline return statistics under every saved filter, from one scan.
+
+    Rows are exploded into the ids of the filters they satisfy and aggregated by filter id;
+    the partial aggregate leaves one row per filter per task before the shuffle.  Filters
+    matching nothing report 0 rows, a 0.0 rate and NULL means.
+    """
+    from rebound.operators.statistics import finish_statistics, statistics_aggregates
+
+    filters = saved_filters(filter_sets)
+    columns = ["is_returned", "markdown_percentage", "customer_rating", "current_price"]
+    pairs = pair_with_filters(purchases, filters, columns)
+    stats = pairs.groupBy("filter_id").agg(*statistics_aggregates())
+    joined = filter_sets.select("filter_id").join(stats, "filter_id", "left")
+    filled = joined.select(
+        "filter_id",
+        F.coalesce("total_records", F.lit(0)).alias("total_records"),
+        F.coalesce("returned_records", F.lit(0)).alias("returned_records"),
+        "avg_markdown_percentage",
+        "avg_customer_rating",
+        "avg_current_price",
+    )
+    return finish_statistics(filled, "filter_id")
+
+
+def filter_set_trends(purchases: DataFrame, filter_sets: DataFrame) -> DataFrame:
+    """Monthly return-rate trend under every saved filter, from one scan."""
+    from rebound.operators.statistics import period_label
+
+    filters = saved_filters(filter_sets)
+    dated = purchases.where(F.col("purchase_date").isNotNull()).withColumn(
+        "bucket", period_label(F.col("purchase_date"), "monthly")
+    )
+    pairs = pair_with_filters(dated, filters, ["bucket", "is_returned"])
+    return (
+        pairs.groupBy("filter_id", "bucket")
+        .agg(F.avg("is_returned").alias("return_rate"), F.count(F.lit(1)).alias("records"))
+        .orderBy("filter_id", "bucket")
+    )
