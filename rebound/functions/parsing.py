@@ -65,7 +65,7 @@ def parse_integer(raw: Column) -> Column:
 def parse_iso_date(raw: Column) -> Column:
     """A trimmed yyyy-MM-dd text naming a real calendar day; anything else is NULL."""
     t = F.trim(raw)
-    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(ISO_DATE_PATTERN), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_target_number(raw: Column) -> Column:
