@@ -5,4 +5,12 @@ columns, push filters into the Parquet scan and plan the shuffles.  Model traini
 ``pyspark.ml`` pipelines; continuous ingestion uses Structured Streaming.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few vectorised Python functions (mapInPandas, applyInPandas) are shipped to the
+# executors by value, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
