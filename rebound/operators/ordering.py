@@ -1,8 +1,9 @@
 """Positions and running totals over a total order, computed without a single-task window.
 
 ``Window.orderBy(...)`` with no partitioning moves every row to one task.  Instead the rows
-are range-partitioned by the order (a distributed sort) and checkpointed so that every pass
-sees the same partitions.  Each partition computes its local running sum in one vectorised
+are range-partitioned by the order (a distributed sort), stamped with their sorted
+partition number, and checkpointed, so every later pass reads the same stamped rows
+whatever plan they end up in.  Each partition computes its local running sum in one vectorised
 pass (``mapInPandas``, no shuffle), the per-partition totals are aggregated (one row per
 partition), and each row adds the totals of the partitions before it.  The offsets table
 has one row per partition, so broadcasting it is bounded by the partition count.
@@ -12,8 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -40,26 +41,33 @@ def running_total(
     integral = isinstance(probe, (T.ByteType, T.ShortType, T.IntegerType, T.LongType))
     vtype = T.LongType() if integral else T.DoubleType()
     staged = df.withColumn("__v", value_col.cast(vtype))
-    ordered = staged.orderBy(*order_by).checkpoint(eager=True)
+    ordered = staged.orderBy(*order_by).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
 
-    out_schema = T.StructType(
-        ordered.schema.fields + [T.StructField("__part", T.IntegerType()), T.StructField("__local", vtype)]
-    )
+    out_schema = T.StructType(ordered.schema.fields + [T.StructField("__local", vtype)])
 
     def local_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        carry = 0
+        # Rows of one sorted partition arrive together and in order; sums restart per partition.
+        part, carry = None, 0
         for pdf in batches:
-            values = pdf["__v"].fillna(0)
-            sums = values.cumsum() + carry
-            if len(sums):
-                carry = sums.iloc[-1]
-            pdf["__part"] = part
-            pdf["__local"] = sums if integral else sums.astype("float64")
+            values = pdf["__v"].fillna(0).to_numpy()
+            parts = pdf["__part"].to_numpy()
+            sums = np.empty(len(pdf), dtype="int64" if integral else "float64")
+            start = 0
+            while start < len(pdf):
+                if parts[start] != part:
+                    part, carry = parts[start], 0
+                end = start
+                while end < len(pdf) and parts[end] == part:
+                    end += 1
+                run = np.cumsum(values[start:end]) + carry
+                sums[start:end] = run
+                carry = run[-1]
+                start = end
+            pdf["__local"] = sums
             yield pdf
 
     local = ordered.mapInPandas(local_sums, out_schema)
-    totals = ordered.groupBy(F.spark_partition_id().alias("__part")).agg(
+    totals = ordered.groupBy("__part").agg(
         F.coalesce(F.sum("__v"), F.lit(0).cast(vtype)).alias("__part_total")
     )
     offsets = totals.select(
