@@ -28,9 +28,7 @@ def dashboard_bundle(purchases: DataFrame) -> DataFrame:
         F.when(F.col("category").isNotNull(), key("rate_by_category", F.col("category"))),
     )
     measures = ["is_returned", "markdown_percentage", "customer_rating", "current_price"]
-    rows = purchases.select(
-        F.explode(F.filter(keys, lambda k: k.isNotNull())).alias("k"), F.lit(1).alias("w"), *measures
-    )
+    rows = purchases.select(F.explode(keys).alias("k"), F.lit(1).alias("w"), *measures).where(F.col("k").isNotNull())
     seed = spark.range(1).select(
         key("statistics", F.lit(None)).alias("k"),
         F.lit(0).alias("w"),

@@ -42,36 +42,38 @@ class PurchaseFilter:
         names = {f.name for f in fields(cls)}
         return cls(**{k: v for k, v in data.items() if k in names})
 
+    # Terms compare a column with a literal.  A NULL stored value makes the comparison NULL,
+    # and NULL never satisfies WHERE or WHEN, so a NULL value fails the condition as required.
     def _dimensions_terms(self) -> list[Column]:
         terms = []
         for name in FILTER_DIMENSIONS:
             value = getattr(self, name)
             if value is None or value == "" or (name in ALL_MEANS_ANY and value == "All"):
                 continue
-            terms.append(F.coalesce(F.col(name) == F.lit(value), F.lit(False)))
+            terms.append(F.col(name) == F.lit(value))
         return terms
 
     def _returned_terms(self) -> list[Column]:
         if self.is_returned is None:
             return []
-        return [F.coalesce(F.col("is_returned") == F.lit(int(self.is_returned)), F.lit(False))]
+        return [F.col("is_returned") == F.lit(int(self.is_returned))]
 
     def _price_terms(self) -> list[Column]:
         price = F.col("current_price")
         terms = []
         if self.min_price is not None:
-            terms.append(F.coalesce(price >= F.lit(float(self.min_price)), F.lit(False)))
+            terms.append(price >= F.lit(float(self.min_price)))
         if self.max_price is not None:
-            terms.append(F.coalesce(price <= F.lit(float(self.max_price)), F.lit(False)))
+            terms.append(price <= F.lit(float(self.max_price)))
         return terms
 
     def _date_terms(self) -> list[Column]:
         day = F.col("purchase_date")
         terms = []
         if self.date_from is not None:
-            terms.append(F.coalesce(day >= F.lit(self.date_from), F.lit(False)))
+            terms.append(day >= F.lit(self.date_from))
         if self.date_to is not None:
-            terms.append(F.coalesce(day <= F.lit(self.date_to), F.lit(False)))
+            terms.append(day <= F.lit(self.date_to))
         return terms
 
     def condition(self, groups: tuple[str, ...] = CONDITION_GROUPS) -> Column:
@@ -91,14 +93,18 @@ def saved_filters(filter_sets: DataFrame) -> list[tuple[str, PurchaseFilter]]:
     return [(r["filter_id"], PurchaseFilter.from_row(r)) for r in rows]
 
 
-def matching_filter_ids(
+def filter_id_candidates(
     filters: list[tuple[str, PurchaseFilter]], groups: tuple[str, ...] = CONDITION_GROUPS
 ) -> Column:
-    """Array of the ids of the filters a purchase row satisfies."""
+    """Array with one entry per filter: its id when the row satisfies it, else NULL.
+
+    Exploding this array and dropping NULLs stays inside whole-stage code generation,
+    unlike a higher-order ``filter`` over the array.
+    """
     candidates = [F.when(f.condition(groups), F.lit(fid)) for fid, f in filters]
     if not candidates:
         return F.array().cast("array<string>")
-    return F.filter(F.array(*candidates), lambda x: x.isNotNull())
+    return F.array(*candidates)
 
 
 def pair_with_filters(
@@ -114,7 +120,9 @@ def pair_with_filters(
     generated expression stays bounded.
     """
     parts = [
-        purchases.select(F.explode(matching_filter_ids(list(chunk), groups)).alias("filter_id"), *columns)
+        purchases.select(F.explode(filter_id_candidates(list(chunk), groups)).alias("filter_id"), *columns).where(
+            F.col("filter_id").isNotNull()
+        )
         for chunk in chunks(filters)
     ]
     if not parts:
