@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from rebound.operators.parameters import chunks, collect_parameters
+from rebound.operators.signatures import MaskBook, expand_members, mask_names
 from rebound.schema import ALL_MEANS_ANY, FILTER_DIMENSIONS
 
 CONDITION_GROUPS = ("dimensions", "returned", "price", "date")
@@ -86,6 +87,37 @@ class PurchaseFilter:
     def apply(self, purchases: DataFrame) -> DataFrame:
         return purchases.where(self.condition())
 
+    def _dimension_values(self) -> list[tuple[str, str]]:
+        return [
+            (name, getattr(self, name))
+            for name in FILTER_DIMENSIONS
+            if getattr(self, name) not in (None, "") and not (name in ALL_MEANS_ANY and getattr(self, name) == "All")
+        ]
+
+    def mask_tests(self, book: MaskBook, groups: tuple[str, ...] = CONDITION_GROUPS) -> dict:
+        """Register this filter's literals in ``book`` and return its per-column tests."""
+        tests = {}
+        if "dimensions" in groups:
+            for name, value in self._dimension_values():
+                book.listed(name, value)
+                tests[name] = lambda d, v=value: d[0] == "value" and d[1] == v
+        if "returned" in groups and self.is_returned is not None:
+            book.listed("is_returned", int(self.is_returned))
+            tests["is_returned"] = lambda d, v=int(self.is_returned): d[0] == "value" and d[1] == v
+        ranges = []
+        if "price" in groups:
+            ranges.append(("current_price", self.min_price, self.max_price))
+        if "date" in groups:
+            ranges.append(("purchase_date", self.date_from, self.date_to))
+        for column, low, high in ranges:
+            if low is None and high is None:
+                continue
+            for bound in (low, high):
+                if bound is not None:
+                    book.bound(column, bound)
+            tests[column] = lambda iv, lo=low, hi=high: (lo is None or iv.at_least(lo)) and (hi is None or iv.at_most(hi))
+        return tests
+
 
 def saved_filters(filter_sets: DataFrame) -> list[tuple[str, PurchaseFilter]]:
     """Read the saved filter table as (filter_id, filter) pairs, in filter_id order."""
@@ -93,89 +125,83 @@ def saved_filters(filter_sets: DataFrame) -> list[tuple[str, PurchaseFilter]]:
     return [(r["filter_id"], PurchaseFilter.from_row(r)) for r in rows]
 
 
-def filter_id_candidates(
-    filters: list[tuple[str, PurchaseFilter]], groups: tuple[str, ...] = CONDITION_GROUPS
-) -> Column:
-    """Array with one entry per filter: its id when the row satisfies it, else NULL.
-
-    Exploding this array and dropping NULLs stays inside whole-stage code generation,
-    unlike a higher-order ``filter`` over the array.
-    """
-    candidates = [F.when(f.condition(groups), F.lit(fid)) for fid, f in filters]
-    if not candidates:
-        return F.array().cast("array<string>")
-    return F.array(*candidates)
-
+FILTER_MASK = "filter_mask_"
 
-def pair_with_filters(
-    purchases: DataFrame,
-    filters: list[tuple[str, PurchaseFilter]],
-    columns: list[str],
-    groups: tuple[str, ...] = CONDITION_GROUPS,
-) -> DataFrame:
-    """One row per (filter_id, purchase row it selects), carrying ``columns``.
 
-    Each purchase row is tested against the filters inside generated code and exploded
-    into the matching ids; no join and no shuffle.  Filters are evaluated in chunks so the
-    generated expression stays bounded.
-    """
-    parts = [
-        purchases.select(F.explode(filter_id_candidates(list(chunk), groups)).alias("filter_id"), *columns).where(
-            F.col("filter_id").isNotNull()
-        )
-        for chunk in chunks(filters)
-    ]
-    if not parts:
-        return purchases.select(F.lit(None).cast("string").alias("filter_id"), *columns).where(F.lit(False))
-    return reduce(DataFrame.unionByName, parts)
+def filter_mask_book(filters: list[tuple[str, PurchaseFilter]], groups: tuple[str, ...] = CONDITION_GROUPS) -> MaskBook:
+    """Bit masks of the saved filters (AND over columns)."""
+    book = MaskBook("and")
+    for fid, f in filters:
+        book.add(fid, f.mask_tests(book, groups))
+    return book
 
 
 def scan_purchases(purchases: DataFrame, filter_sets: DataFrame) -> DataFrame:
-    """(filter_id, id) for every saved filter and every purchase row it selects."""
-    return pair_with_filters(purchases, saved_filters(filter_sets), ["id"])
+    """(filter_id, id) for every saved filter and every purchase row it selects.
 
+    Each row gets its filter mask; the distinct masks (few) are expanded into filter ids,
+    and rows join that small table on the mask.
+    """
+    filters = saved_filters(filter_sets)
+    book = filter_mask_book(filters)
+    masks = mask_names(book, FILTER_MASK)
+    rows = purchases.select("id", *book.mask_columns(FILTER_MASK))
+    matches = expand_members(rows.select(*masks).distinct(), book, FILTER_MASK, "filter_id")
+    return rows.join(matches, masks).select("filter_id", "id")
 
-def matched_row_counts(
-    purchases: DataFrame, filter_sets: DataFrame, groups: tuple[str, ...]
+
+def _per_filter(
+    purchases: DataFrame,
+    filter_sets: DataFrame,
+    groups: tuple[str, ...],
+    extra_keys: list[Column],
+    aggregates: list[Column],
 ) -> DataFrame:
-    """Rows each saved filter selects, judging only the given condition groups.
+    """Aggregate rows by (filter mask, extra keys), then re-aggregate per matching filter.
 
-    Filters matching nothing get 0.  The count is a map-side partial aggregate over
-    (filter_id), so the shuffle carries one row per filter per task.
+    ``extra_keys`` are columns aliased ``key_*``; ``aggregates`` must be re-summable (counts
+    and sums), they are summed again per filter.
     """
     filters = saved_filters(filter_sets)
-    counts = (
-        pair_with_filters(purchases, filters, [], groups)
-        .groupBy("filter_id")
-        .agg(F.count(F.lit(1)).alias("matched_rows"))
-    )
+    book = filter_mask_book(filters, groups)
+    masks = mask_names(book, FILTER_MASK)
+    staged = purchases.select(*book.mask_columns(FILTER_MASK), *extra_keys, *purchases.columns)
+    extra = [c for c in staged.columns if c.startswith("key_")]
+    grouped = staged.groupBy(*masks, *extra).agg(*aggregates)
+    measures = [c for c in grouped.columns if c not in masks and c not in extra]
+    expanded = expand_members(grouped, book, FILTER_MASK, "filter_id")
+    return expanded.groupBy("filter_id", *extra).agg(*[F.sum(m).alias(m) for m in measures])
+
+
+def matched_row_counts(purchases: DataFrame, filter_sets: DataFrame, groups: tuple[str, ...]) -> DataFrame:
+    """Rows each saved filter selects, judging only the given condition groups (0 when none)."""
+    counts = _per_filter(purchases, filter_sets, groups, [], [F.count(F.lit(1)).alias("matched_rows")])
     ids = filter_sets.select("filter_id")
     return ids.join(counts, "filter_id", "left").select(
         "filter_id", F.coalesce("matched_rows", F.lit(0)).cast("bigint").alias("matched_rows")
     )
 
 
+MEASURES = ("markdown_percentage", "customer_rating", "current_price")
+
+
 def filter_set_statistics(purchases: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """Headline return statistics under every saved filter, from one scan.
 
-    Rows are exploded into the ids of the filters they satisfy and aggregated by filter id;
-    the partial aggregate leaves one row per filter per task before the shuffle.  Filters
-    matching nothing report 0 rows, a 0.0 rate and NULL means.
+    Filters matching nothing report 0 rows, a 0.0 rate and NULL means.
     """
-    from rebound.operators.statistics import finish_statistics, statistics_aggregates
+    from rebound.operators.statistics import finish_statistics
 
-    filters = saved_filters(filter_sets)
-    columns = ["is_returned", "markdown_percentage", "customer_rating", "current_price"]
-    pairs = pair_with_filters(purchases, filters, columns)
-    stats = pairs.groupBy("filter_id").agg(*statistics_aggregates())
-    joined = filter_sets.select("filter_id").join(stats, "filter_id", "left")
+    aggregates = [F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_returned") == 1).alias("r")]
+    for m in MEASURES:
+        aggregates += [F.sum(m).alias(f"s_{m}"), F.count(m).alias(f"c_{m}")]
+    sums = _per_filter(purchases, filter_sets, CONDITION_GROUPS, [], aggregates)
+    joined = filter_sets.select("filter_id").join(sums, "filter_id", "left")
     filled = joined.select(
         "filter_id",
-        F.coalesce("total_records", F.lit(0)).alias("total_records"),
-        F.coalesce("returned_records", F.lit(0)).alias("returned_records"),
-        "avg_markdown_percentage",
-        "avg_customer_rating",
-        "avg_current_price",
+        F.coalesce("n", F.lit(0)).alias("total_records"),
+        F.coalesce("r", F.lit(0)).alias("returned_records"),
+        *[F.try_divide(F.col(f"s_{m}"), F.col(f"c_{m}").cast("double")).alias(f"avg_{m}") for m in MEASURES],
     )
     return finish_statistics(filled, "filter_id")
 
@@ -184,13 +210,17 @@ def filter_set_trends(purchases: DataFrame, filter_sets: DataFrame) -> DataFrame
     """Monthly return-rate trend under every saved filter, from one scan."""
     from rebound.operators.statistics import period_label
 
-    filters = saved_filters(filter_sets)
-    dated = purchases.where(F.col("purchase_date").isNotNull()).withColumn(
-        "bucket", period_label(F.col("purchase_date"), "monthly")
-    )
-    pairs = pair_with_filters(dated, filters, ["bucket", "is_returned"])
-    return (
-        pairs.groupBy("filter_id", "bucket")
-        .agg(F.avg("is_returned").alias("return_rate"), F.count(F.lit(1)).alias("records"))
-        .orderBy("filter_id", "bucket")
+    dated = purchases.where(F.col("purchase_date").isNotNull())
+    sums = _per_filter(
+        dated,
+        filter_sets,
+        CONDITION_GROUPS,
+        [period_label(F.col("purchase_date"), "monthly").alias("key_bucket")],
+        [F.count(F.lit(1)).alias("n"), F.count_if(F.col("is_returned") == 1).alias("r")],
     )
+    return sums.select(
+        "filter_id",
+        F.col("key_bucket").alias("bucket"),
+        (F.col("r") / F.col("n").cast("double")).alias("return_rate"),
+        F.col("n").cast("bigint").alias("records"),
+    ).orderBy("filter_id", "bucket")

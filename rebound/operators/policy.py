@@ -2,9 +2,11 @@
 
 A policy restricts returns of rows marked down at or above a threshold, or whose category,
 brand or season is on an exclusion list.  Nothing is simulated forward: each scenario is a
-predicate over history, and its effect a conditional count.  Scenarios are configuration,
-so every valid scenario becomes one ``count_if`` in a single aggregation over the purchase
-rows (one scan, map-side partial aggregation), evaluated in chunks when there are many.
+predicate over history, and its effect a conditional count.  Scenarios are configuration:
+each purchase row is reduced to a signature (its markdown interval among the thresholds and
+which listed category, brand and season it has), rows are counted per signature in one scan
+with map-side partial aggregation, and every scenario is then evaluated on the few
+aggregated signatures, so the per-row cost does not grow with the number of scenarios.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 
 from rebound.functions import safe_ratio
 from rebound.operators.parameters import chunks, collect_parameters
+from rebound.operators.signatures import MaskBook, expand_members, mask_names
 from rebound.operators.statistics import returned
 
 
@@ -61,6 +64,37 @@ class PolicyScenario:
                 terms.append(F.coalesce(F.col(column).isin(*listed), F.lit(False)))
         return reduce(lambda a, b: a | b, terms)
 
+    def _listed(self):
+        for column, values in (
+            ("category", self.excluded_categories),
+            ("brand", self.excluded_brands),
+            ("season", self.excluded_seasons),
+        ):
+            yield column, [v for v in (values or ()) if v is not None]
+
+    def mask_tests(self, book: MaskBook) -> dict:
+        """Register this scenario's literals in ``book`` and return its per-column tests."""
+        threshold = float(self.markdown_threshold)
+        book.bound("markdown_percentage", threshold)
+        tests = {"markdown_percentage": lambda iv, t=threshold: iv.at_least(t)}
+        for column, listed in self._listed():
+            if listed:
+                for v in listed:
+                    book.listed(column, v)
+                tests[column] = lambda d, values=frozenset(listed): d[0] == "value" and d[1] in values
+        return tests
+
+
+SCENARIO_MASK = "scenario_mask_"
+
+
+def scenario_mask_book(scenarios: list["PolicyScenario"]) -> MaskBook:
+    """Bit masks of the scenarios (OR over columns: any listed reason restricts)."""
+    book = MaskBook("or")
+    for s in scenarios:
+        book.add(s.scenario_id, s.mask_tests(book))
+    return book
+
 
 def read_scenarios(scenarios: DataFrame) -> list[PolicyScenario]:
     """All scenarios of a scenario table, in id order."""
@@ -88,22 +122,33 @@ def _impact_columns(n: Column, returns: Column, affected: Column) -> list[Column
     ]
 
 
+def affected_by_scenario(grouped: DataFrame, scenarios: list[PolicyScenario], book: MaskBook, keys: list[str]) -> DataFrame:
+    """From rows aggregated by (keys, scenario mask) with counts ``n`` and returns ``r``: per
+    key and scenario, rows n, returns, and the returned rows the scenario restricts."""
+    base = grouped.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("r").alias("returns"))
+    hit = (
+        expand_members(grouped, book, SCENARIO_MASK, "scenario_id")
+        .groupBy(*keys, "scenario_id")
+        .agg(F.sum("r").alias("affected"))
+    )
+    ids = F.array(*[F.lit(s.scenario_id) for s in scenarios]) if scenarios else F.array().cast("array<string>")
+    full = base.select(*keys, "n", "returns", F.explode(ids).alias("scenario_id"))
+    return full.join(hit, [*keys, "scenario_id"], "left").select(
+        *keys, "n", "returns", "scenario_id", F.coalesce("affected", F.lit(0)).alias("affected")
+    )
+
+
 def scenario_counts(rows: DataFrame, scenarios: list[PolicyScenario], keys: list[str]) -> DataFrame:
-    """Per group of ``keys``: rows n, returns, and one long row per scenario with the
-    returned-and-restricted count, from one aggregation per chunk of scenarios."""
-    parts = []
-    for chunk in chunks(scenarios):
-        aggs = [F.count(F.lit(1)).alias("n"), F.count_if(returned()).alias("returns")]
-        aggs += [F.count_if(returned() & s.restricted()).alias(f"a{i}") for i, s in enumerate(chunk)]
-        agg = rows.groupBy(*keys).agg(*aggs)
-        pairs = F.array(
-            *[F.struct(F.lit(s.scenario_id).alias("scenario_id"), F.col(f"a{i}").alias("affected")) for i, s in enumerate(chunk)]
-        )
-        parts.append(agg.select(*keys, "n", "returns", F.inline(pairs)))
-    if not parts:
-        schema = "n bigint, returns bigint, scenario_id string, affected bigint"
-        return rows.sparkSession.createDataFrame([], ", ".join([f"{k} string" for k in keys] + [schema]))
-    return reduce(DataFrame.unionByName, parts)
+    """Per group of ``keys`` and scenario: rows, returns and affected returns, from one scan
+    aggregated by scenario mask."""
+    book = scenario_mask_book(scenarios)
+    masks = mask_names(book, SCENARIO_MASK)
+    grouped = (
+        rows.select(*keys, *book.mask_columns(SCENARIO_MASK), "is_returned")
+        .groupBy(*keys, *masks)
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(returned()).alias("r"))
+    )
+    return affected_by_scenario(grouped, scenarios, book, keys)
 
 
 def policy_summary(scenario_id: Column, baseline: Column, simulated: Column, delta: Column, affected: Column) -> Column:
@@ -166,22 +211,27 @@ def scenario_category_grid(purchases: DataFrame, scenarios: list[PolicyScenario]
 def policy_filter_grid(purchases: DataFrame, scenarios: list[PolicyScenario], filter_sets: DataFrame) -> DataFrame:
     """Every valid scenario under every saved filter (filters matching nothing give zeros).
 
-    Rows are paired with the filters they satisfy inside generated code, then one
-    aggregation per filter counts rows, returns and each scenario's affected returns.
+    Each row gets a filter mask and a scenario mask; rows are counted per mask pair in one
+    scan, the mask pairs (few) are expanded into filters, and scenarios are evaluated per
+    filter on those aggregates.
     """
-    from rebound.operators.filters import pair_with_filters, saved_filters
+    from rebound.operators.filters import FILTER_MASK, filter_mask_book, saved_filters
 
     valid = [s for s in scenarios if s.is_valid()]
-    pairs = pair_with_filters(
-        purchases,
-        saved_filters(filter_sets),
-        ["is_returned", "markdown_percentage", "category", "brand", "season"],
+    filters = saved_filters(filter_sets)
+    fbook = filter_mask_book(filters)
+    sbook = scenario_mask_book(valid)
+    masks = mask_names(fbook, FILTER_MASK) + mask_names(sbook, SCENARIO_MASK)
+    grouped = (
+        purchases.select(*fbook.mask_columns(FILTER_MASK), *sbook.mask_columns(SCENARIO_MASK), "is_returned")
+        .groupBy(*masks)
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(returned()).alias("r"))
     )
-    counts = scenario_counts(pairs, valid, ["filter_id"])
+    per_filter = expand_members(grouped, fbook, FILTER_MASK, "filter_id")
+    counts = affected_by_scenario(per_filter, valid, sbook, ["filter_id"])
     spark = purchases.sparkSession
     grid = spark.createDataFrame(
-        [(s.scenario_id, fid) for s in valid for (fid,) in [(r["filter_id"],) for r in collect_parameters(filter_sets, "filter_id")]],
-        "scenario_id string, filter_id string",
+        [(s.scenario_id, fid) for s in valid for fid, _ in filters], "scenario_id string, filter_id string"
     )
     joined = grid.join(counts, ["scenario_id", "filter_id"], "left")
     n = F.coalesce("n", F.lit(0))
