@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rebound.operators.parameters import chunks, collect_parameters
+from rebound.operators.parameters import collect_parameters
 from rebound.operators.signatures import MaskBook, expand_members, mask_names
 from rebound.schema import ALL_MEANS_ANY, FILTER_DIMENSIONS
 

@@ -2,19 +2,14 @@
 
 Saved filters and policy scenarios do not grow with the purchase table.  Instead of a
 nested-loop join against every purchase row, they are read once, checked against a row
-limit, and turned into generated column expressions that Catalyst constant-folds (unset
-filter fields vanish from the plan) and whole-stage codegen evaluates per row.  Above the
-per-pass limit, callers evaluate them in chunks and union the results.
+limit, and compiled into per-column lookup tables of bit masks (see
+:mod:`rebound.operators.signatures`) that generated code evaluates per row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 from pyspark.sql import DataFrame, Row
 
-# Parameters evaluated in one pass over the purchase rows.
-MAX_PARAMETERS_PER_PASS = 256
 # Parameter tables larger than this are refused: they are not configuration any more.
 MAX_PARAMETER_ROWS = 100_000
 
@@ -25,8 +20,3 @@ def collect_parameters(df: DataFrame, order_by: str, max_rows: int = MAX_PARAMET
     if len(rows) > max_rows:
         raise ValueError(f"parameter table has more than {max_rows} rows")
     return rows
-
-
-def chunks(items: Sequence, size: int = MAX_PARAMETERS_PER_PASS) -> Iterator[Sequence]:
-    for start in range(0, len(items), size):
-        yield items[start : start + size]

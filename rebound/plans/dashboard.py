@@ -60,39 +60,19 @@ def dashboard_bundle(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard.dashboard_bundle(read_purchases(spark, tables_dir))
 
 
-def _long(df: DataFrame, section: str, item: str | None, metrics: list[str]) -> DataFrame:
-    """Reshape a result into (section, item, metric, value) rows."""
-    item_col = F.col(item).cast("string") if item else F.lit(None).cast("string")
-    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
-    return df.select(F.lit(section).alias("section"), item_col.alias("item"), F.inline(pairs))
-
-
 def dashboard_refresh_for(purchases: DataFrame, kpi_targets: DataFrame) -> DataFrame:
-    """Every dashboard panel under one filter, as one long table.
+    """Every dashboard panel under one filter, as one long table (section, item, metric, value).
 
-    Sections: statistics, kpi cards, kpi status (status text as the item), reasons, monthly
-    trend, rate by category, season, brand and size, top brands, and days held.
+    Sections: statistics, kpi cards, kpi status (set, KPI and status as the item, target as
+    the value), reasons, monthly trend, rate by category, season, brand and size, top brands
+    and days held.  The purchase rows are scanned once; the small per-value aggregate is
+    checkpointed and every panel is derived from it.
     """
-    parts = [
-        _long(statistics.return_statistics(purchases), "statistics", None, list(statistics.STATISTICS_COLUMNS)),
-        _long(statistics.kpi_summary(purchases), "kpi_cards", "top_reason",
-              ["return_pct", "kept_pct", "avg_rating", "avg_price", "ratings_4_plus", "categories"]),
-        kpi_status_for(purchases, kpi_targets).select(
-            F.lit("kpi_status").alias("section"),
-            F.concat_ws(":", "kpi", "status").alias("item"),
-            F.col("target").cast("double").alias("value"),
-            F.lit("target").alias("metric"),
-        ).select("section", "item", "metric", "value"),
-        _long(statistics.return_reasons(purchases), "return_reasons", "return_reason", ["count"]),
-        _long(statistics.return_trend(purchases, "monthly"), "trend_monthly", "bucket", ["return_rate", "records"]),
-    ]
-    for field in statistics.BREAKDOWN_FIELDS:
-        parts.append(
-            _long(statistics.rate_for_field(purchases, field), f"rate_by_{field}", field, ["return_rate", "records"])
-        )
-    parts.append(_long(statistics.top_brands(purchases), "top_brands", "brand", ["rank", "return_pct", "records"]))
-    parts.append(_long(statistics.days_held_by_category(purchases), "days_held", "category", ["avg_days_held", "returns"]))
-    return reduce(DataFrame.unionByName, parts)
+    from rebound.context import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(purchases.sparkSession)
+    aggregates = dashboard.panel_aggregates(purchases).checkpoint(eager=True)
+    return dashboard.dashboard_panels(aggregates, kpi_targets)
 
 
 # The saved filter and KPI target set the example refresh runs under.
