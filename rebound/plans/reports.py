@@ -9,10 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.context import run_dir
-from rebound.functions import round_half_even
 from rebound.operators import filters, policy, risk, statistics
 from rebound.operators.filters import PurchaseFilter
-from rebound.plans.dashboard import EXAMPLE_FILTER_ID, EXAMPLE_TARGET_SET, kpi_status_for
+from rebound.plans.dashboard import EXAMPLE_FILTER_ID, EXAMPLE_TARGET_SET
 from rebound.schema import PURCHASE_SCHEMA
 from rebound.sources.export import read_csv, write_csv
 from rebound.sources.tables import read_filter_sets, read_kpi_targets, read_purchases, read_scenarios
@@ -29,72 +28,89 @@ CSV_EXPORT_SQL = "SELECT * FROM purchase_history"
 
 
 def _fmt(value: Column, digits: int) -> Column:
-    return F.format_string(f"%.{digits}f", round_half_even(value, digits))
+    return F.format_string(f"%.{digits}f", F.bround(value.cast("double"), digits))
 
 
-def _section(df: DataFrame, section: str, item: Column, pairs: list[tuple[str, Column]], order: list[Column]) -> DataFrame:
-    """Rows (section, position, item, metric, value) for a result, metrics in the given order."""
-    from pyspark.sql import Window
-
+def _items(df: DataFrame, section: str, order: int, sort_key: Column, item: Column, pairs: list[tuple[str, Column]]) -> DataFrame:
+    """Rows of one report section: a sort position key, the item and its text metrics."""
     metrics = F.array(*[F.struct(F.lit(m).alias("metric"), v.cast("string").alias("value")) for m, v in pairs])
-    position = F.row_number().over(Window.orderBy(*order))
     return df.select(
-        F.lit(section).alias("section"), position.alias("position"), item.cast("string").alias("item"), F.inline(metrics)
+        F.lit(section).alias("section"),
+        F.lit(order).alias("section_order"),
+        sort_key.cast("double").alias("sort_key"),
+        item.cast("string").alias("item"),
+        metrics.alias("metrics"),
     )
 
 
 def summary_report(purchases: DataFrame, kpi_targets: DataFrame, filter_text: str, generated_at: dt.datetime) -> DataFrame:
-    """The dashboard summary as a long table of text values, section by section.
+    """The dashboard summary as (section, position, item, metric, value) text rows.
 
-    Markdown and price carry 2 decimals, rates and rating 1.  Breakdowns, reasons and the
-    trend are small (one row per distinct value), so each is ordered within its section.
+    Markdown and price carry 2 decimals, rates and rating 1.  The purchase rows are scanned
+    once (``panel_aggregates``); items are numbered within their section by a distributed
+    running count, since the reasons section grows with the free text customers type.
     """
+    from rebound.context import ensure_checkpoint_dir
+    from rebound.operators.dashboard import PANEL_FIELDS, panel_aggregates
+    from rebound.operators.kpi import kpi_status
+    from rebound.operators.ordering import row_positions
+
     spark = purchases.sparkSession
-    header = spark.createDataFrame(
-        [("report", 1, None, "generated_at", generated_at.isoformat(timespec="seconds")), ("report", 2, None, "filters", filter_text)],
-        "section string, position int, item string, metric string, value string",
+    ensure_checkpoint_dir(spark)
+    agg = panel_aggregates(purchases).checkpoint(eager=True)
+    rate = F.coalesce(F.try_divide(F.col("returned").cast("double"), F.col("records").cast("double")), F.lit(0.0))
+    reasons = agg.where(F.col("section") == "reason")
+    top_reason = reasons.agg(F.min_by(F.col("item"), F.struct(-F.col("records"), F.col("item")))).scalar()
+    whole = agg.where(F.col("section") == "all")
+
+    def exact(total: str, count: str) -> Column:
+        return F.try_divide(F.col(total), F.col(count).cast("decimal(20,0)"))
+
+    cards = whole.select(
+        F.bround(rate * 100, 1).alias("return_pct"),
+        F.bround(F.coalesce(F.try_divide((F.col("records") - F.col("returned")).cast("double"), F.col("records").cast("double")), F.lit(0.0)) * 100, 1).alias("kept_pct"),
+        F.coalesce(F.bround(exact("rating_sum", "rating_n"), 1).cast("double"), F.lit(0.0)).alias("avg_rating"),
+        F.col("records"),
     )
-    stats = statistics.return_statistics(purchases)
-    kpis = statistics.kpi_summary(purchases)
-    parts = [
-        header,
-        _section(
-            stats.join(kpis, how="inner"), "statistics", F.lit(None),
-            [
-                ("total_records", F.col("total_records")),
-                ("returned_records", F.col("returned_records")),
-                ("return_rate_pct", _fmt(F.col("overall_return_rate") * 100, 1)),
-                ("avg_markdown_pct", _fmt(F.col("avg_markdown_percentage"), 2)),
-                ("avg_rating", _fmt(F.col("avg_customer_rating"), 1)),
-                ("avg_price", _fmt(F.col("avg_current_price"), 2)),
-                ("top_reason", F.col("top_reason")),
-            ],
-            [F.lit(1)],
-        ),
-        _section(
-            kpi_status_for(purchases, kpi_targets).where(F.col("target_set_id").isNotNull()), "kpi", F.col("kpi"),
-            [("current", F.col("current_value")), ("target", F.col("target")), ("status", F.col("status"))],
-            [F.col("kpi")],
-        ),
+    status = kpi_status(cards, kpi_targets)
+    sections = [
+        _items(whole, "statistics", 1, F.lit(0), F.lit(None), [
+            ("total_records", F.col("records")),
+            ("returned_records", F.col("returned")),
+            ("return_rate_pct", _fmt(rate * 100, 1)),
+            ("avg_markdown_pct", _fmt(F.col("md_mean"), 2)),
+            ("avg_rating", _fmt(exact("rating_sum", "rating_n"), 1)),
+            ("avg_price", _fmt(exact("price_sum", "price_n"), 2)),
+            ("top_reason", F.coalesce(top_reason, F.lit("N/A"))),
+        ]),
+        _items(status, "kpi", 2, F.lit(0), F.col("kpi"), [
+            ("current", F.col("current_value")), ("target", F.col("target")), ("status", F.col("status")),
+        ]),
     ]
-    for field in statistics.BREAKDOWN_FIELDS:
-        parts.append(
-            _section(
-                statistics.rate_for_field(purchases, field), f"rate_by_{field}", F.col(field),
-                [("return_rate_pct", _fmt(F.col("return_rate") * 100, 1)), ("records", F.col("records"))],
-                [F.desc("return_rate"), F.col(field)],
-            )
+    for i, field in enumerate(PANEL_FIELDS):
+        sections.append(
+            _items(agg.where(F.col("section") == field), f"rate_by_{field}", 3 + i, -rate, F.col("item"),
+                   [("return_rate_pct", _fmt(rate * 100, 1)), ("records", F.col("records"))])
         )
-    parts.append(
-        _section(statistics.return_reasons(purchases), "return_reasons", F.col("return_reason"),
-                 [("count", F.col("count"))], [F.desc("count"), F.col("return_reason")])
+    sections.append(_items(reasons, "return_reasons", 7, -F.col("records"), F.col("item"), [("count", F.col("records"))]))
+    sections.append(
+        _items(agg.where(F.col("section") == "month"), "monthly_trend", 8, F.lit(0), F.col("item"),
+               [("return_rate_pct", _fmt(rate * 100, 1)), ("records", F.col("records"))])
     )
-    parts.append(
-        _section(statistics.return_trend(purchases, "monthly"), "monthly_trend", F.col("bucket"),
-                 [("return_rate_pct", _fmt(F.col("return_rate") * 100, 1)), ("records", F.col("records"))],
-                 [F.col("bucket")])
+    items = reduce(DataFrame.unionByName, sections)
+    positioned = row_positions(items, ["section_order", "sort_key", "item"], "global_position")
+    starts = positioned.groupBy("section").agg(F.min("global_position").alias("start"))
+    body = positioned.join(F.broadcast(starts), "section").select(
+        "section",
+        (F.col("global_position") - F.col("start") + 1).cast("int").alias("position"),
+        "item",
+        F.inline("metrics"),
+    )
+    header = spark.createDataFrame(
+        [("report", 1, None, "generated_at", generated_at.isoformat(timespec="seconds")), ("report", 2, None, "filters", filter_text)],
+        "section string, position int, item string, metric string, value string",
     )
-    return reduce(DataFrame.unionByName, parts)
+    return header.unionByName(body)
 
 
 def summary_export(

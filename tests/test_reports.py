@@ -37,3 +37,18 @@ def test_sql_query_binds_parameters(spark, odd_dir):
 def test_summary_sections(spark, tiny_dir):
     sections = {r.section for r in reports.summary_export(spark, tiny_dir).select("section").distinct().collect()}
     assert {"report", "statistics", "kpi", "rate_by_category", "return_reasons", "monthly_trend"} <= sections
+
+
+def test_summary_report_orders_reasons_and_formats(spark, small_dir):
+    from rebound.operators import statistics
+    from rebound.sources.tables import read_kpi_targets, read_purchases
+
+    purchases = read_purchases(spark, small_dir)
+    report = reports.summary_report(purchases, read_kpi_targets(spark, small_dir).where("target_set_id = 'targets_01'"),
+                                    "none", dt.datetime(2026, 1, 1))
+    rows = report.where("section = 'return_reasons'").orderBy("position").collect()
+    expected = statistics.return_reasons(purchases).collect()
+    assert [(r.item, int(r.value)) for r in rows] == [(e.return_reason, e["count"]) for e in expected]
+    assert [r.position for r in rows] == list(range(1, len(rows) + 1))
+    stats = {r.metric: r.value for r in report.where("section = 'statistics'").collect()}
+    assert stats["total_records"] == str(purchases.count()) and len(stats["avg_price"].split(".")[1]) == 2
