@@ -14,6 +14,9 @@ from rebound.schema import LABEL, NUMERIC_FEATURES
 from rebound.sources.tables import read_purchases
 
 SEED = 42
+# Above this many points the experiment reports the sampled silhouette: the exact one needs
+# every pairwise distance.
+EXACT_SILHOUETTE_POINTS = 200_000
 # Depth limit used by the forest jobs: Spark trees are capped at depth 30, and 300 trees at
 # that depth are slow to fit on a single machine; 12 keeps the documented model shape.
 FOREST_DEPTH = 12
@@ -123,8 +126,12 @@ def experiment_document(purchases: DataFrame) -> DataFrame:
     rows = split.drop("split")
     clusters = segments.kmeans_segments(rows, seed=SEED)
     profiles = segments.segment_profiles(rows.join(clusters, "id"))
-    points = segments.standardised_points(rows).join(clusters, "id")
-    sil = segments.silhouette(points).first()["silhouette"]
+    points = segments.standardised_points(rows).join(clusters, "id").cache()
+    exact = points.count() <= EXACT_SILHOUETTE_POINTS
+    if exact:
+        sil = segments.silhouette(points).first()["silhouette"]
+    else:
+        sil = round(segments.approx_silhouette(points).first()["silhouette"], 4)
     dataset = split.agg(
         F.count(F.lit(1)).alias("rows"),
         F.bround(F.avg(LABEL), 4).alias("return_rate"),
@@ -137,7 +144,14 @@ def experiment_document(purchases: DataFrame) -> DataFrame:
         F.collect_list(F.struct("cluster", "records", "return_rate", "average_price", "average_markdown", "average_rating")).alias("profiles")
     )
     return dataset.select(F.struct("*").alias("dataset")).join(models, how="inner").join(clusters_doc, how="inner").select(
-        "dataset", "models", F.struct(F.lit(4).alias("k"), F.lit(sil).alias("silhouette"), F.col("profiles")).alias("kmeans")
+        "dataset",
+        "models",
+        F.struct(
+            F.lit(4).alias("k"),
+            F.lit(sil).alias("silhouette"),
+            F.lit("exact" if exact else "sampled").alias("silhouette_method"),
+            F.col("profiles"),
+        ).alias("kmeans"),
     )
 
 
