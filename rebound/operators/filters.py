@@ -139,15 +139,13 @@ def filter_mask_book(filters: list[tuple[str, PurchaseFilter]], groups: tuple[st
 def scan_purchases(purchases: DataFrame, filter_sets: DataFrame) -> DataFrame:
     """(filter_id, id) for every saved filter and every purchase row it selects.
 
-    Each row gets its filter mask; the distinct masks (few) are expanded into filter ids,
-    and rows join that small table on the mask.
+    Each row gets its filter mask and is expanded into the ids of its set bits: one scan,
+    no join and no shuffle; the per-row work is a few lookups and bit tests.
     """
     filters = saved_filters(filter_sets)
     book = filter_mask_book(filters)
-    masks = mask_names(book, FILTER_MASK)
     rows = purchases.select("id", *book.mask_columns(FILTER_MASK))
-    matches = expand_members(rows.select(*masks).distinct(), book, FILTER_MASK, "filter_id")
-    return rows.join(matches, masks).select("filter_id", "id")
+    return expand_members(rows, book, FILTER_MASK, "filter_id").select("filter_id", "id")
 
 
 def _per_filter(
