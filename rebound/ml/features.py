@@ -128,10 +128,12 @@ def standardise(rows: DataFrame, moments: dict[str, tuple[float, float]]) -> Dat
 def feature_pipeline(features_col: str = "features") -> Pipeline:
     """Index each categorical (sorted levels, unseen kept apart), one-hot encode with the
     unseen slot dropped, and assemble with the numerics."""
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL_FEATURES
-    ]
+    indexer = StringIndexer(
+        inputCols=list(CATEGORICAL_FEATURES),
+        outputCols=[f"{c}__idx" for c in CATEGORICAL_FEATURES],
+        handleInvalid="keep",
+        stringOrderType="alphabetAsc",
+    )
     encoder = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in CATEGORICAL_FEATURES],
         outputCols=[f"{c}__vec" for c in CATEGORICAL_FEATURES],
@@ -143,16 +145,17 @@ def feature_pipeline(features_col: str = "features") -> Pipeline:
         outputCol=features_col,
         handleInvalid="keep",
     )
-    return Pipeline(stages=[*indexers, encoder, assembler])
+    return Pipeline(stages=[indexer, encoder, assembler])
 
 
 def feature_names(fitted_stages) -> list[str]:
     """'<column>_<level>' for each fitted level, then the numerics, in vector order."""
+    from pyspark.ml.feature import StringIndexerModel
+
+    indexer = next(s for s in fitted_stages if isinstance(s, StringIndexerModel))
     names = []
-    indexers = [s for s in fitted_stages if hasattr(s, "labels") and s.getOutputCol().endswith("__idx")]
-    for model in indexers:
-        column = model.getInputCol()
-        names += [f"{column}_{level}" for level in model.labels]
+    for column, levels in zip(indexer.getInputCols(), indexer.labelsArray):
+        names += [f"{column}_{level}" for level in levels]
     return names + list(NUMERIC_FEATURES)
 
 
