@@ -103,3 +103,17 @@ def preview_rows(purchases: DataFrame, n: int = 10) -> DataFrame:
 def feature_values(purchases: DataFrame) -> DataFrame:
     """Each row's id and its ten model inputs exactly as stored."""
     return purchases.select("id", *MODEL_INPUTS)
+
+
+def repeat_imports(purchases: DataFrame) -> DataFrame:
+    """Rows equal to an earlier-loaded row in all 15 purchase columns, with that row's id.
+
+    The first copy of each distinct row is found by a grouped minimum (partial aggregation
+    keeps a much-repeated row cheap) and rows join it on the 15 columns, NULLs equal.
+    """
+    columns = [c for c in PURCHASE_FIELDS if c != "id"]
+    first = purchases.groupBy(*columns).agg(F.min("id").alias("first_id"))
+    keyed = purchases.alias("p").join(
+        first.alias("f"), [F.col(f"p.{c}").eqNullSafe(F.col(f"f.{c}")) for c in columns]
+    )
+    return keyed.where(F.col("p.id") > F.col("f.first_id")).select(F.col("p.id").alias("id"), F.col("f.first_id").alias("first_id"))

@@ -238,3 +238,23 @@ def distinct_values(purchases: DataFrame, columns: tuple[str, ...]) -> DataFrame
             (F.col("global_position") - F.col("start") + 1).cast("int").alias("position"),
         )
     )
+
+
+# Markdown bands are 10 points wide; values outside 0..100 keep their own band.
+MARKDOWN_BAND_WIDTH = 10
+
+
+def markdown_band_return_rates(purchases: DataFrame, width: int = MARKDOWN_BAND_WIDTH) -> DataFrame:
+    """Return rate and rows per markdown band [b, b + width), NULL markdown left out.
+
+    Shows how the depth of a discount relates to returns; bands are labelled by their
+    lower edge.
+    """
+    band = (F.floor(F.col("markdown_percentage") / F.lit(width)) * F.lit(width)).cast("int")
+    return (
+        purchases.where(F.col("markdown_percentage").isNotNull() & ~F.isnan("markdown_percentage"))
+        .groupBy(band.alias("band_start"))
+        .agg(F.avg("is_returned").alias("return_rate"), F.count(F.lit(1)).alias("records"))
+        .select("band_start", (F.col("band_start") + F.lit(width)).alias("band_end"), "return_rate", "records")
+        .orderBy("band_start")
+    )

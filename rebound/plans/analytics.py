@@ -94,6 +94,14 @@ def feature_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.feature_values(read_purchases(spark, tables_dir))
 
 
+def markdown_band_return_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return statistics.markdown_band_return_rates(read_purchases(spark, tables_dir))
+
+
+def repeat_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return products.repeat_imports(read_purchases(spark, tables_dir))
+
+
 # Reference SQL (DuckDB dialect) stating what each job above returns, over views named
 # after the tables.  The test suite compares every job with its statement.
 
@@ -260,3 +268,19 @@ SELECT id, category, brand, season, size, color, original_price, markdown_percen
        stock_quantity, customer_rating
 FROM purchase_history
 """
+
+MARKDOWN_BAND_RETURN_RATES_SQL = """
+SELECT (floor(markdown_percentage / 10) * 10)::INTEGER AS band_start, (floor(markdown_percentage / 10) * 10 + 10)::INTEGER AS band_end,
+       avg(is_returned) AS return_rate, count(*)::BIGINT AS records
+FROM purchase_history WHERE markdown_percentage IS NOT NULL AND NOT isnan(markdown_percentage)
+GROUP BY 1, 2 ORDER BY 1
+"""
+
+REPEAT_IMPORTS_SQL = """
+SELECT id, first_id FROM (
+  SELECT id, min(id) OVER (PARTITION BY product_id, category, brand, season, size, color, original_price,
+                                        markdown_percentage, current_price, purchase_date, stock_quantity,
+                                        customer_rating, is_returned, return_reason, return_date) AS first_id
+  FROM purchase_history)
+WHERE id > first_id
+"""

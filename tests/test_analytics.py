@@ -33,6 +33,8 @@ CASES = [
     (jobs.product_lookup, jobs.PRODUCT_LOOKUP_SQL),
     (jobs.preview_rows, jobs.PREVIEW_ROWS_SQL),
     (jobs.feature_values, jobs.FEATURE_VALUES_SQL),
+    (jobs.markdown_band_return_rates, jobs.MARKDOWN_BAND_RETURN_RATES_SQL),
+    (jobs.repeat_imports, jobs.REPEAT_IMPORTS_SQL),
 ]
 
 
@@ -139,3 +141,11 @@ def test_filters_reach_the_scan(spark, small_dir):
     df = statistics.return_statistics(PurchaseFilter(category="Shoes", min_price=10.0).apply(read_purchases(spark, small_dir)))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "category" in plan and "PythonUDF" not in plan
+
+
+def test_repeat_imports_on_built_rows(spark, edge):
+    from pyspark.sql import functions as F
+
+    copies = edge.where("id IN (3, 5)").withColumn("id", F.col("id") + 100)
+    found = sorted(tuple(r) for r in products.repeat_imports(edge.unionByName(copies)).collect())
+    assert found == [(103, 3), (105, 5)]
