@@ -134,11 +134,12 @@ def feature_pipeline(features_col: str = "features") -> Pipeline:
         handleInvalid="keep",
         stringOrderType="alphabetAsc",
     )
+    # The indexer maps unseen levels to one extra index after the fitted ones; dropping the
+    # encoder's last slot makes exactly that index all zeros.
     encoder = OneHotEncoder(
         inputCols=[f"{c}__idx" for c in CATEGORICAL_FEATURES],
         outputCols=[f"{c}__vec" for c in CATEGORICAL_FEATURES],
         dropLast=True,
-        handleInvalid="keep",
     )
     assembler = VectorAssembler(
         inputCols=[f"{c}__vec" for c in CATEGORICAL_FEATURES] + list(NUMERIC_FEATURES),
@@ -152,10 +153,14 @@ def feature_names(fitted_stages) -> list[str]:
     """'<column>_<level>' for each fitted level, then the numerics, in vector order."""
     from pyspark.ml.feature import StringIndexerModel
 
-    indexer = next(s for s in fitted_stages if isinstance(s, StringIndexerModel))
     names = []
-    for column, levels in zip(indexer.getInputCols(), indexer.labelsArray):
-        names += [f"{column}_{level}" for level in levels]
+    for indexer in (s for s in fitted_stages if isinstance(s, StringIndexerModel)):
+        if indexer.isSet("inputCols"):
+            pairs = zip(indexer.getInputCols(), indexer.labelsArray)
+        else:
+            pairs = [(indexer.getInputCol(), indexer.labels)]
+        for column, levels in pairs:
+            names += [f"{column}_{level}" for level in levels]
     return names + list(NUMERIC_FEATURES)
 
 

@@ -156,6 +156,8 @@ def feature_importance(model: PipelineModel, names: list[str], top_n: int = 15)
     """The ``top_n`` features with the largest absolute coefficient, ordered by signed value."""
     classifier = model.stages[-1]
     coefficients = classifier.coefficients.toArray().tolist()
+    if len(coefficients) != len(names):
+        raise ValueError("the model's encoding does not match its feature names; train it again")
     spark = model.stages[0]._java_obj and _active_session()
     table = spark.createDataFrame(list(zip(names, coefficients)), "feature string, coefficient double")
     top = table.orderBy(F.desc(F.abs("coefficient")), "feature").limit(top_n)

@@ -139,3 +139,18 @@ def test_impute_fills_with_batch_median(spark):
     filled = {r.id: r for r in feats.impute_features(spark.createDataFrame(rows, PURCHASE_SCHEMA)).collect()}
     assert filled[3].customer_rating == 3.5 and filled[5].markdown_percentage == 25.0
     assert filled[6].category == "Unknown"
+
+
+def test_encoding_matches_feature_names_and_zeroes_unseen_levels(spark, tiny_dir):
+    from pyspark.ml.functions import vector_to_array
+
+    rows = feats.training_rows(read_purchases(spark, tiny_dir))
+    fitted = feats.feature_pipeline().fit(rows)
+    names = feats.feature_names(fitted.stages)
+    width = len(fitted.transform(rows.limit(1)).first().features)
+    assert width == len(names)
+    unseen = rows.limit(1).withColumn("category", F.lit("never seen before"))
+    values = fitted.transform(unseen).select(vector_to_array("features").alias("v")).first().v
+    category_slots = [i for i, n in enumerate(names) if n.startswith("category_")]
+    assert all(values[i] == 0.0 for i in category_slots)
+    assert names.index("original_price") == len(names) - 5
