@@ -102,7 +102,7 @@ def repeat_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.repeat_imports(read_purchases(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect) stating what each job above returns, over views named
+# Expected-result SQL (DuckDB dialect) stating what each job above returns, over views named
 # after the tables.  The test suite compares every job with its statement.
 
 RETURN_STATISTICS_SQL = """

@@ -90,7 +90,7 @@ def dashboard_refresh(
     return dashboard_refresh_for(purchases, targets)
 
 
-# Reference SQL (DuckDB dialect).  ``f`` is a saved filter row, ``p`` a purchase row.
+# Expected-result SQL (DuckDB dialect).  ``f`` is a saved filter row, ``p`` a purchase row.
 FILTER_DIMENSIONS_MATCH = """
   (f.category IS NULL OR f.category IN ('', 'All') OR p.category = f.category)
   AND (f.brand IS NULL OR f.brand IN ('', 'All') OR p.brand = f.brand)

@@ -34,7 +34,7 @@ def policy_filter_grid(spark: SparkSession, tables_dir: str) -> DataFrame:
     return policy.policy_filter_grid(read_purchases(spark, tables_dir), scenarios, read_filter_sets(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect).
+# Expected-result SQL (DuckDB dialect).
 VALID_SCENARIOS = """
 valid AS (
   SELECT * FROM scenarios

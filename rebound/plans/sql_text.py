@@ -1,4 +1,4 @@
-"""Fragments for the reference SQL statements (DuckDB dialect) kept beside the jobs."""
+"""Fragments for the expected-result SQL statements (DuckDB dialect) kept beside the jobs."""
 
 from __future__ import annotations
 

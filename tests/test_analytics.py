@@ -1,4 +1,4 @@
-"""Dashboard analytics jobs against their reference SQL, plus hand-checked edge cases."""
+"""Dashboard analytics jobs against their expected-result SQL, plus hand-checked edge cases."""
 
 from __future__ import annotations
 

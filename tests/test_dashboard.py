@@ -1,4 +1,4 @@
-"""Saved-filter, KPI and whole-dashboard jobs against their reference SQL."""
+"""Saved-filter, KPI and whole-dashboard jobs against their expected-result SQL."""
 
 from __future__ import annotations
 

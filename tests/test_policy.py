@@ -1,4 +1,4 @@
-"""Return-policy what-if jobs: reference SQL, laws and hand-checked cases."""
+"""Return-policy what-if jobs: expected-result SQL, laws and hand-checked cases."""
 
 from __future__ import annotations
 
