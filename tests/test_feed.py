@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rebound.context import run_dir
 from rebound.sources import feed, store
 from rebound.sources.tables import read_feed_lines
-from tests import feed_reference
+from tests import plain_feed_parser
 
 
 def _lines(tables_dir):
@@ -27,7 +27,7 @@ def _norm(row):
 @pytest.mark.parametrize("which", ["tiny_dir", "odd_dir"])
 def test_parse_matches_plain_python(spark, request, which):
     tables_dir = request.getfixturevalue(which)
-    expected = sorted(_norm(r) for r in feed_reference.parse(_lines(tables_dir)))
+    expected = sorted(_norm(r) for r in plain_feed_parser.parse(_lines(tables_dir)))
     actual = sorted(_norm(tuple(r)) for r in feed.parse_feed(read_feed_lines(spark, tables_dir)).collect())
     assert len(actual) == len(expected)
     mismatches = [(a, e) for a, e in zip(actual, expected) if a != e]
