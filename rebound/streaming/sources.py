@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.schema import PURCHASE_SCHEMA
+from rebound.sources.feed import split_delivered
 
 
 def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -24,19 +25,7 @@ def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int |
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_modification_time").alias("file_modified"),
     )
-    root = landing.rstrip("/").split(":", 1)[-1].lstrip("/")
-    relative = F.regexp_replace(F.regexp_replace("path", r"^[a-z]+:/*", ""), "^" + _escape(root) + "/", "")
-    return files.select(
-        relative.alias("file_name"),
-        "file_modified",
-        F.posexplode(F.split("value", "\n")).alias("pos", "line"),
-    ).select("file_name", "file_modified", (F.col("pos") + 1).cast("int").alias("line_number"), "line")
-
-
-def _escape(text: str) -> str:
-    import re
-
-    return re.escape(text)
+    return split_delivered(files, landing)
 
 
 def arriving_purchases(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -107,3 +107,17 @@ def test_append_gives_new_ids(spark, tiny_dir, dirty):
     after = store.append_feed(spark, path, dirty)
     assert after.count() == before[1] + 5
     assert after.where(F.col("id") > before[0]).count() == 5
+
+
+def test_delivered_csv_files_read_like_feed_lines(spark, dirty):
+    # Made-up delivered files written by the test.
+    folder = run_dir(spark, "test_delivered")
+    local = folder.split(":", 1)[1] if folder.startswith("file:") else folder
+    os.makedirs(os.path.join(local, "inbound"), exist_ok=True)
+    with open(os.path.join(local, "inbound", "x.csv"), "w", encoding="utf-8", newline="") as fh:
+        fh.write("\n".join(DIRTY))
+    from_files = {r.product_id: tuple(r)[2:] for r in feed.ingest_files(spark, folder).collect()}
+    from_lines = {r.product_id: tuple(r)[2:] for r in feed.parse_feed(dirty).collect()}
+    assert from_files == from_lines
+    names = {r.file_name for r in feed.read_delivered_files(spark, folder).collect()}
+    assert names == {"inbound/x.csv"}
