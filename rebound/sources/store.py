@@ -1,9 +1,10 @@
 """Maintaining the stored purchase table: start-up load, reload, append, incremental load.
 
 Tables are Parquet data-source tables at a shared location, so their contents outlive the
-session that wrote them.  Writers never delete folders: replacing a table uses Spark's
-overwrite of that table, and an incremental load commits each run by recording it in a
-small ledger that readers consult, so a run that dies part way is simply never visible.
+session that wrote them.  Writers never delete folders: replacing a table writes a new
+version folder and switches the table to it, and an incremental load commits each run by
+recording it in a small ledger that readers consult, so a run that dies part way is simply
+never visible.
 """
 
 from __future__ import annotations
@@ -20,20 +21,66 @@ from rebound.sources.feed import parse_feed
 PURCHASE_FIELDS = [f.name for f in PURCHASE_SCHEMA.fields]
 
 
-def ensure_table(spark: SparkSession, table_name: str, location: str) -> None:
-    """Create the purchase table at ``location`` when the catalog does not know it.
+class VersionedTable:
+    """The purchase table as a catalog table over versioned Parquet folders.
 
-    Data already at the location (from an earlier session) becomes the table's contents.
+    Replacing the contents writes a new version folder and then switches the table to it,
+    so readers see the old or the new contents, never a mix, and nothing is deleted.  The
+    current version is recorded in an append-only log beside the versions, so a new
+    session (with an empty catalog) finds it again.
     """
-    if not spark.catalog.tableExists(table_name):
-        spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table_name} ({purchase_ddl()}) USING parquet LOCATION '{location}'"
-        )
-    spark.catalog.refreshTable(table_name)
 
+    def __init__(self, spark: SparkSession, table_name: str, base: str):
+        self.spark = spark
+        self.name = table_name
+        self.base = base.rstrip("/")
+        self.log = f"{self.base}/_versions"
+
+    def _new_version(self) -> str:
+        return f"{self.base}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
-def row_count(spark: SparkSession, table_name: str) -> DataFrame:
-    return spark.table(table_name).agg(F.count(F.lit(1)).alias("row_count"))
+    def current_location(self) -> str | None:
+        try:
+            events = self.spark.read.parquet(self.log)
+        except Exception:
+            return None
+        latest = events.orderBy(F.desc("recorded_ns")).limit(1).collect()
+        return latest[0]["location"] if latest else None
+
+    def _record(self, location: str) -> None:
+        self.spark.createDataFrame([(time.time_ns(), location)], "recorded_ns long, location string").write.mode(
+            "append"
+        ).parquet(self.log)
+
+    def _point_to(self, location: str) -> None:
+        if self.spark.catalog.tableExists(self.name):
+            self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{location}'")
+        else:
+            self.spark.sql(f"CREATE TABLE {self.name} ({purchase_ddl()}) USING parquet LOCATION '{location}'")
+        self.spark.catalog.refreshTable(self.name)
+
+    def ensure(self) -> None:
+        """Create the table (empty) when no version exists; otherwise attach the current one."""
+        location = self.current_location()
+        if location is None:
+            location = self._new_version()
+            self.spark.createDataFrame([], PURCHASE_SCHEMA).write.parquet(location)
+            self._record(location)
+        self._point_to(location)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Write ``rows`` as a new version and switch the table to it."""
+        location = self._new_version()
+        rows.select(*PURCHASE_FIELDS).write.parquet(location)
+        self._record(location)
+        self._point_to(location)
+
+    def append(self, rows: DataFrame) -> None:
+        rows.select(*PURCHASE_FIELDS).write.insertInto(self.name)
+        self.spark.catalog.refreshTable(self.name)
+
+    def row_count(self) -> DataFrame:
+        return self.spark.table(self.name).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def load_if_empty(spark: SparkSession, feed: DataFrame, table_name: str, location: str) -> DataFrame:
@@ -41,19 +88,18 @@ def load_if_empty(spark: SparkSession, feed: DataFrame, table_name: str, locatio
 
     Rerunning changes nothing: the second run finds rows and imports nothing.
     """
-    ensure_table(spark, table_name, location)
+    table = VersionedTable(spark, table_name, location)
+    table.ensure()
     if spark.table(table_name).isEmpty():
-        parse_feed(feed).select(*PURCHASE_FIELDS).write.insertInto(table_name)
-        spark.catalog.refreshTable(table_name)
-    return row_count(spark, table_name)
+        table.append(parse_feed(feed))
+    return table.row_count()
 
 
 def reload_table(spark: SparkSession, feed: DataFrame, table_name: str, location: str) -> DataFrame:
-    """Replace the table's contents with a fresh import of the feed."""
-    ensure_table(spark, table_name, location)
-    parse_feed(feed).select(*PURCHASE_FIELDS).write.insertInto(table_name, overwrite=True)
-    spark.catalog.refreshTable(table_name)
-    return row_count(spark, table_name)
+    """Replace the table's contents with a fresh import of the feed (a new version)."""
+    table = VersionedTable(spark, table_name, location)
+    table.replace(parse_feed(feed))
+    return table.row_count()
 
 
 def append_feed(spark: SparkSession, table_path: str, feed: DataFrame) -> DataFrame:

@@ -121,3 +121,12 @@ def test_delivered_csv_files_read_like_feed_lines(spark, dirty):
     assert from_files == from_lines
     names = {r.file_name for r in feed.read_delivered_files(spark, folder).collect()}
     assert names == {"inbound/x.csv"}
+
+
+def test_reload_switches_versions_without_mixing(spark, dirty):
+    location = run_dir(spark, "test_reload")
+    first = store.reload_table(spark, dirty, "reload_test", location).first().row_count
+    second = store.reload_table(spark, dirty.where("line_number <= 3"), "reload_test", location).first().row_count
+    assert (first, second) == (5, 2)
+    fresh = spark.newSession()
+    assert store.load_if_empty(fresh, dirty, "reload_test", location).first().row_count == 2
