@@ -14,14 +14,14 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebound.context import ensure_checkpoint_dir
 from rebound.functions import feature_label, predicted_flag
 from rebound.ml import features as feats
 from rebound.operators.evaluation import confusion_counts, exact_roc_auc, metric_columns
-from rebound.schema import LABEL, MODEL_INPUTS
+from rebound.schema import LABEL
 
 WEIGHT = "class_weight"
 # Random forests: Spark caps tree depth at 30, the closest it has to "unlimited".
@@ -158,23 +158,15 @@ def feature_importance(model: PipelineModel, names: list[str], top_n: int = 15)
     coefficients = classifier.coefficients.toArray().tolist()
     if len(coefficients) != len(names):
         raise ValueError("the model's encoding does not match its feature names; train it again")
-    spark = model.stages[0]._java_obj and _active_session()
+    spark = SparkSession.getActiveSession()
     table = spark.createDataFrame(list(zip(names, coefficients)), "feature string, coefficient double")
     top = table.orderBy(F.desc(F.abs("coefficient")), "feature").limit(top_n)
-    from pyspark.sql import Window
-
     position = F.row_number().over(Window.orderBy("coefficient", "feature"))
     return top.select(
         position.cast("int").alias("position"), "feature", feature_label(F.col("feature")).alias("label"), "coefficient"
     )
 
 
-def _active_session():
-    from pyspark.sql import SparkSession
-
-    return SparkSession.getActiveSession()
-
-
 def save(model: PipelineModel, path: str) -> None:
     """Save the model with its encoding; saving again to the same folder replaces it."""
     model.write().overwrite().save(path)
@@ -182,15 +174,3 @@ def save(model: PipelineModel, path: str) -> None:
 
 def load(path: str) -> PipelineModel:
     return PipelineModel.load(path)
-
-
-__all__ = [
-    "MODEL_INPUTS",
-    "TrainedModel",
-    "feature_importance",
-    "load",
-    "save",
-    "score",
-    "train_random_forest",
-    "train_risk_model",
-]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from rebound.context import run_dir
 from rebound.ml import features as feats
 from rebound.ml import risk_model, segments
-from rebound.operators import evaluation, quantiles, risk
+from rebound.operators import quantiles, risk
 from rebound.plans.ingest import model_registry
 from rebound.schema import LABEL, NUMERIC_FEATURES
 from rebound.sources.tables import read_purchases
@@ -187,5 +187,3 @@ def approx_distinct_products(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.approx_count_distinct("product_id", 0.01).alias("products"), F.count(F.lit(1)).alias("records"))
     )
 
-
-__all__ = ["evaluation"]
