@@ -14,10 +14,19 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared work folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared work folder (``spark.checkpoint.dir``).
+
+    A single-machine session (``local`` master) without the setting gets a fresh folder of
+    its own; on a cluster the setting is required, since executors must share the folder.
+    """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        base = tempfile.mkdtemp(prefix="rebound-")
+        spark.conf.set("spark.checkpoint.dir", base)
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
     return base.rstrip("/")
