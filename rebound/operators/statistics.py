@@ -258,3 +258,22 @@ def markdown_band_return_rates(purchases: DataFrame, width: int = MARKDOWN_BAND_
         .select("band_start", (F.col("band_start") + F.lit(width)).alias("band_end"), "return_rate", "records")
         .orderBy("band_start")
     )
+
+
+def reason_trend_monthly(purchases: DataFrame) -> DataFrame:
+    """Per purchase month and folded reason: returned rows and their share of that month's
+    returns, to see whether a reason is rising.  NULL purchase dates are left out."""
+    counts = (
+        purchases.where(returned() & F.col("purchase_date").isNotNull())
+        .groupBy(
+            period_label(F.col("purchase_date"), "monthly").alias("bucket"),
+            normalise_reason(F.col("return_reason")).alias("reason_key"),
+        )
+        .agg(F.count(F.lit(1)).alias("returns"))
+    )
+    totals = counts.groupBy("bucket").agg(F.sum("returns").alias("month_returns"))
+    return (
+        counts.join(totals, "bucket")
+        .select("bucket", "reason_key", "returns", (F.col("returns") / F.col("month_returns")).alias("share"))
+        .orderBy("bucket", F.desc("returns"), "reason_key")
+    )

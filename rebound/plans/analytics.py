@@ -102,6 +102,10 @@ def repeat_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return products.repeat_imports(read_purchases(spark, tables_dir))
 
 
+def reason_trend_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return statistics.reason_trend_monthly(read_purchases(spark, tables_dir))
+
+
 # Expected-result SQL (DuckDB dialect) stating what each job above returns, over views named
 # after the tables.  The test suite compares every job with its statement.
 
@@ -284,3 +288,14 @@ SELECT id, first_id FROM (
   FROM purchase_history)
 WHERE id > first_id
 """
+
+REASON_TREND_MONTHLY_SQL = r"""
+WITH c AS (
+  SELECT strftime(purchase_date, '%Y-%m') AS bucket,
+         regexp_replace(regexp_replace(lower(coalesce(return_reason, '')), '[\t\n\x{0B}\f\r \x{85}\p{Z}]+', ' ', 'g'),
+                        '^ | $', '', 'g') AS reason_key,
+         count(*)::BIGINT AS returns
+  FROM purchase_history WHERE is_returned = 1 AND purchase_date IS NOT NULL GROUP BY 1, 2
+)
+SELECT bucket, reason_key, returns, returns / sum(returns) OVER (PARTITION BY bucket) AS share FROM c
+"""

@@ -35,6 +35,7 @@ CASES = [
     (jobs.feature_values, jobs.FEATURE_VALUES_SQL),
     (jobs.markdown_band_return_rates, jobs.MARKDOWN_BAND_RETURN_RATES_SQL),
     (jobs.repeat_imports, jobs.REPEAT_IMPORTS_SQL),
+    (jobs.reason_trend_monthly, jobs.REASON_TREND_MONTHLY_SQL),
 ]
 
 
