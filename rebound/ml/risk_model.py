@@ -114,12 +114,13 @@ def fit_and_evaluate(
     model = pipeline.fit(weighted)
     weighted.unpersist()
     names = feats.feature_names(model.stages)
-    counts = split.agg(
-        F.count_if(F.col("split") == "train").alias("train_rows"),
-        F.count_if(F.col("split") == "test").alias("test_rows"),
-    )
-    metrics = evaluate(model, test).join(counts, how="inner").withColumn(
-        "feature_count", F.lit(len(names)).cast("int")
+    train_rows = split.agg(F.count_if(F.col("split") == "train")).scalar()
+    test_rows = split.agg(F.count_if(F.col("split") == "test")).scalar()
+    metrics = evaluate(model, test).select(
+        "*",
+        train_rows.cast("bigint").alias("train_rows"),
+        test_rows.cast("bigint").alias("test_rows"),
+        F.lit(len(names)).cast("int").alias("feature_count"),
     )
     return TrainedModel(model, metrics, names, moments)
 

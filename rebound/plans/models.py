@@ -139,19 +139,24 @@ def experiment_document(purchases: DataFrame) -> DataFrame:
         F.lit(SEED).alias("random_state"),
     )
     metrics = _rounded_metrics(lr, "logistic_regression").unionByName(_rounded_metrics(rf, "random_forest"))
-    models = metrics.agg(F.map_from_entries(F.collect_list(F.struct("model", F.struct("accuracy", "precision", "recall", "f1", "roc_auc")))).alias("models"))
-    clusters_doc = profiles.agg(
-        F.collect_list(F.struct("cluster", "records", "return_rate", "average_price", "average_markdown", "average_rating")).alias("profiles")
+    classification = metrics.agg(
+        F.map_from_entries(
+            F.collect_list(F.struct("model", F.struct("accuracy", "precision", "recall", "f1", "roc_auc")))
+        ).alias("classification")
     )
-    return dataset.select(F.struct("*").alias("dataset")).join(models, how="inner").join(clusters_doc, how="inner").select(
-        "dataset",
-        "models",
+    profile = F.struct("records", "return_rate", "average_price", "average_markdown", "average_rating")
+    clustering = profiles.agg(
         F.struct(
-            F.lit(4).alias("k"),
-            F.lit(sil).alias("silhouette"),
+            F.lit(4).alias("cluster_count"),
+            F.lit(sil).alias("silhouette_score"),
             F.lit("exact" if exact else "sampled").alias("silhouette_method"),
-            F.col("profiles"),
-        ).alias("kmeans"),
+            F.map_from_entries(F.collect_list(F.struct(F.col("cluster").cast("string"), profile))).alias("profiles"),
+        ).alias("clustering")
+    )
+    return dataset.select(
+        F.struct("*").alias("dataset"),
+        classification.scalar().alias("classification"),
+        clustering.scalar().alias("clustering"),
     )
 
 
