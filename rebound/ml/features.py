@@ -56,39 +56,54 @@ def stratified_split(rows: DataFrame, seed: int = 42, test_fraction: float = 0.2
     """``rows`` plus ``split`` ('train' or 'test'), exact in size and class balance.
 
     Each row gets h = xxhash64(seed, id); the test set of a class is its ``quota`` rows of
-    smallest (h, id).  Rows are bucketed by the top bits of h; a running count over the
-    bucket table (at most 2^20 rows per class) finds the bucket where the quota runs out,
-    and only that bucket is ranked row by row.
+    smallest (h, id).  Rows are bucketed by the top bits of h and counted per (class,
+    bucket) in one pass; a running count over that table (at most 2^20 rows per class)
+    finds the bucket where each quota runs out, and a bounded top-k inside that bucket
+    gives the last (h, id) taken.  A final map-only pass compares every row with its
+    class's cutoff, held in a two-row broadcast table.
     """
+    from rebound.context import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(rows.sparkSession)
     # Buckets follow the signed hash order: shift the top bits down and move them to 0..2^k-1.
     hashed = rows.withColumn("__h", F.xxhash64(F.lit(seed), F.col("id"))).withColumn(
         "__bucket", F.shiftright(F.col("__h"), 64 - SPLIT_BUCKET_BITS) + F.lit(1 << (SPLIT_BUCKET_BITS - 1))
     )
-    class_counts = {r[LABEL]: r["n"] for r in hashed.groupBy(LABEL).agg(F.count(F.lit(1)).alias("n")).collect()}
+    buckets = hashed.groupBy(LABEL, "__bucket").agg(F.count(F.lit(1)).alias("__n")).checkpoint(eager=True)
+    class_counts = {r[LABEL]: r["n"] for r in buckets.groupBy(LABEL).agg(F.sum("__n").alias("n")).collect()}
     if not class_counts:
         return rows.withColumn("split", F.lit("train"))
     quotas = test_quotas(class_counts, test_fraction)
     quota_col = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))])
-    buckets = hashed.groupBy(LABEL, "__bucket").agg(F.count(F.lit(1)).alias("__n"))
     upto = Window.partitionBy(LABEL).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     marked = buckets.withColumn("__upto", F.sum("__n").over(upto)).withColumn("__quota", quota_col[F.col(LABEL)])
-    boundary = (
-        marked.where(F.col("__upto") >= F.col("__quota"))
+    edges = (
+        marked.where((F.col("__upto") >= F.col("__quota")) & (F.col("__quota") > 0))
         .groupBy(LABEL)
-        .agg(F.min_by(F.struct("__bucket", (F.col("__upto") - F.col("__n")).alias("before")), "__bucket").alias("b"))
-        .select(LABEL, F.col("b.__bucket").alias("__edge"), (F.col("b.before")).alias("__before"))
+        .agg(F.min_by(F.struct("__bucket", (F.col("__quota") - F.col("__upto") + F.col("__n")).alias("take")), "__bucket").alias("e"))
+        .collect()
     )
-    tagged = hashed.join(F.broadcast(boundary), LABEL, "left").withColumn("__quota", quota_col[F.col(LABEL)])
-    edge_rows = tagged.where(F.col("__bucket") == F.col("__edge"))
-    rank = F.row_number().over(Window.partitionBy(LABEL, "__bucket").orderBy("__h", "id"))
-    edge = edge_rows.withColumn(
-        "split", F.when(F.col("__before") + rank <= F.col("__quota"), "test").otherwise("train")
+    cutoffs = []
+    for e in edges:
+        label, bucket, take = e[LABEL], e["e"]["__bucket"], e["e"]["take"]
+        last = (
+            hashed.where((F.col(LABEL) == label) & (F.col("__bucket") == bucket))
+            .select("__h", "id")
+            .orderBy("__h", "id")
+            .limit(int(take))
+            .agg(F.max(F.struct("__h", "id")).alias("m"))
+            .first()["m"]
+        )
+        cutoffs.append((label, last["__h"], last["id"]))
+    spark = rows.sparkSession
+    cut = spark.createDataFrame(cutoffs, f"{LABEL} int, __cut_h long, __cut_id long")
+    tagged = hashed.join(F.broadcast(cut), LABEL, "left")
+    in_test = F.col("__cut_h").isNotNull() & (
+        (F.col("__h") < F.col("__cut_h")) | ((F.col("__h") == F.col("__cut_h")) & (F.col("id") <= F.col("__cut_id")))
     )
-    rest = tagged.where(F.col("__edge").isNull() | (F.col("__bucket") != F.col("__edge"))).withColumn(
-        "split", F.when(F.col("__bucket") < F.col("__edge"), "test").otherwise("train")
+    return tagged.withColumn("split", F.when(in_test, "test").otherwise("train")).drop(
+        "__h", "__bucket", "__cut_h", "__cut_id"
     )
-    helper = ["__h", "__bucket", "__edge", "__before", "__quota"]
-    return edge.unionByName(rest).drop(*helper)
 
 
 def class_weights(rows: DataFrame) -> DataFrame:
