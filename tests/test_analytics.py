@@ -150,3 +150,15 @@ def test_repeat_imports_on_built_rows(spark, edge):
     copies = edge.where("id IN (3, 5)").withColumn("id", F.col("id") + 100)
     found = sorted(tuple(r) for r in products.repeat_imports(edge.unionByName(copies)).collect())
     assert found == [(103, 3), (105, 5)]
+
+
+def test_breakdown_counts_plus_null_rows_equal_table(spark, odd_dir):
+    from rebound.sources.tables import read_purchases
+
+    purchases = read_purchases(spark, odd_dir)
+    total = purchases.count()
+    by_field = {}
+    for r in statistics.return_rate_by_field(purchases).collect():
+        by_field[r.field_name] = by_field.get(r.field_name, 0) + r.records
+    for field, records in by_field.items():
+        assert records + purchases.where(F.col(field).isNull()).count() == total

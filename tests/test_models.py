@@ -154,3 +154,30 @@ def test_encoding_matches_feature_names_and_zeroes_unseen_levels(spark, tiny_dir
     category_slots = [i for i, n in enumerate(names) if n.startswith("category_")]
     assert all(values[i] == 0.0 for i in category_slots)
     assert names.index("original_price") == len(names) - 5
+
+
+def test_reloaded_model_scores_the_same(spark, tiny_dir):
+    from rebound.context import run_dir
+    from rebound.ml import risk_model
+
+    purchases = read_purchases(spark, tiny_dir)
+    trained = risk_model.train_risk_model(purchases)
+    folder = run_dir(spark, "test_persistence")
+    risk_model.save(trained.model, folder)
+    risk_model.save(trained.model, folder)
+    before = {r.id: r.risk_score for r in risk_model.score(trained.model, purchases).collect()}
+    after = {r.id: r.risk_score for r in risk_model.score(risk_model.load(folder), purchases).collect()}
+    assert before.keys() == after.keys() and all(abs(before[k] - after[k]) <= 1e-12 * max(1.0, abs(before[k])) for k in before)
+
+
+def test_training_metric_laws(spark, tiny_dir):
+    from rebound.ml import risk_model
+
+    purchases = read_purchases(spark, tiny_dir)
+    m = risk_model.train_risk_model(purchases).metrics.first()
+    n = feats.training_rows(purchases).count()
+    assert m.tn + m.fp + m.fn + m.tp == m.test_rows == math.ceil(0.2 * n)
+    assert m.train_rows + m.test_rows == n
+    assert m.accuracy == pytest.approx((m.tp + m.tn) / m.test_rows)
+    assert m.precision == pytest.approx(m.tp / (m.tp + m.fp)) and m.recall == pytest.approx(m.tp / (m.tp + m.fn))
+    assert all(0.0 <= m[c] <= 1.0 for c in ("accuracy", "precision", "recall", "f1", "roc_auc"))
