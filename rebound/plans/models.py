@@ -126,7 +126,7 @@ def experiment_document(purchases: DataFrame) -> DataFrame:
     rows = split.drop("split")
     clusters = segments.kmeans_segments(rows, seed=SEED)
     profiles = segments.segment_profiles(rows.join(clusters, "id"))
-    points = segments.standardised_points(rows).join(clusters, "id").cache()
+    points = segments.standardised_points(rows).join(clusters, "id").checkpoint(eager=True)
     exact = points.count() <= EXACT_SILHOUETTE_POINTS
     if exact:
         sil = segments.silhouette(points).first()["silhouette"]
