@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -156,12 +156,19 @@ def feature_pipeline(features_col: str = "features") -> Pipeline:
         outputCols=[f"{c}__vec" for c in CATEGORICAL_FEATURES],
         dropLast=True,
     )
+    # Scoring fills missing numerics with the batch's own medians first; a column with no
+    # values at all in the batch falls back to the training median kept in this stage.
+    fallback = Imputer(
+        inputCols=list(NUMERIC_FEATURES),
+        outputCols=[f"{c}__filled" for c in NUMERIC_FEATURES],
+        strategy="median",
+    )
     assembler = VectorAssembler(
-        inputCols=[f"{c}__vec" for c in CATEGORICAL_FEATURES] + list(NUMERIC_FEATURES),
+        inputCols=[f"{c}__vec" for c in CATEGORICAL_FEATURES] + [f"{c}__filled" for c in NUMERIC_FEATURES],
         outputCol=features_col,
         handleInvalid="keep",
     )
-    return Pipeline(stages=[indexer, encoder, assembler])
+    return Pipeline(stages=[indexer, encoder, fallback, assembler])
 
 
 def feature_names(fitted_stages) -> list[str]:

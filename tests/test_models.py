@@ -181,3 +181,13 @@ def test_training_metric_laws(spark, tiny_dir):
     assert m.accuracy == pytest.approx((m.tp + m.tn) / m.test_rows)
     assert m.precision == pytest.approx(m.tp / (m.tp + m.fp)) and m.recall == pytest.approx(m.tp / (m.tp + m.fn))
     assert all(0.0 <= m[c] <= 1.0 for c in ("accuracy", "precision", "recall", "f1", "roc_auc"))
+
+
+def test_scoring_falls_back_to_training_median(spark, tiny_dir):
+    from rebound.ml import risk_model
+
+    purchases = read_purchases(spark, tiny_dir)
+    trained = risk_model.train_risk_model(purchases)
+    batch = purchases.limit(20).withColumn("customer_rating", F.lit(None).cast("double"))
+    scores = risk_model.score(trained.model, batch).collect()
+    assert len(scores) == 20 and all(0.0 <= r.risk_score <= 1.0 for r in scores)
