@@ -152,13 +152,14 @@ def scenario_counts(rows: DataFrame, scenarios: list[PolicyScenario], keys: list
 
 
 def policy_summary(scenario_id: Column, baseline: Column, simulated: Column, delta: Column, affected: Column) -> Column:
-    """'ID: baseline=B, simulated=S, delta=D, affected_returns=N' with 3-decimal rates."""
+    """'Scenario ID: baseline=B, simulated=S, delta=D, affected_returns=N', rates to 3 decimals."""
 
     def fixed3(x: Column) -> Column:
         return F.format_string("%.3f", F.bround(x, 3) + F.lit(0.0))
 
     sign = F.when(delta >= 0, F.lit("+")).otherwise(F.lit(""))
     return F.concat(
+        F.lit("Scenario "),
         scenario_id,
         F.lit(": baseline="), fixed3(baseline),
         F.lit(", simulated="), fixed3(simulated),

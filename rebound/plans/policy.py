@@ -61,7 +61,7 @@ counts AS (
          count(*) FILTER (WHERE p.is_returned = 1 AND {RESTRICTED}) AS affected
   FROM valid s CROSS JOIN purchase_history p GROUP BY s.scenario_id
 ), impact AS (SELECT scenario_id, {IMPACT} FROM counts)
-SELECT *, scenario_id || ': baseline=' || printf('%.3f', round_even(baseline_return_rate, 3) + 0.0)
+SELECT *, 'Scenario ' || scenario_id || ': baseline=' || printf('%.3f', round_even(baseline_return_rate, 3) + 0.0)
           || ', simulated=' || printf('%.3f', round_even(simulated_return_rate, 3) + 0.0)
           || ', delta=' || CASE WHEN delta_return_rate >= 0 THEN '+' ELSE '' END
           || printf('%.3f', round_even(delta_return_rate, 3) + 0.0)

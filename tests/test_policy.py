@@ -27,7 +27,7 @@ def test_threshold_30(edge):
     r = policy.policy_impact(edge, [policy.PolicyScenario("S", "t30", 30.0)]).first()
     assert r.affected_return_count == 2
     assert r.simulated_return_rate == pytest.approx(0.375) and r.delta_return_rate == pytest.approx(-0.25)
-    assert r.summary == "S: baseline=0.625, simulated=0.375, delta=-0.250, affected_returns=2"
+    assert r.summary == "Scenario S: baseline=0.625, simulated=0.375, delta=-0.250, affected_returns=2"
 
 
 def test_threshold_30_plus_shoes(edge):
