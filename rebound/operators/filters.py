@@ -3,8 +3,11 @@
 A filter is the AND of its set fields.  NULL or '' sets no condition, nor does 'All' on
 category, brand and season.  Equality is exact (case and padding count), bounds are
 inclusive, 0 is a real bound, a NULL stored value fails any condition on its column, and a
-reversed range matches nothing.  Built from Python values, the predicate is a plain
-Catalyst expression, so unset fields fold away and set ones are pushed into the scan.
+reversed range matches nothing.
+
+One filter (``PurchaseFilter.apply``) is a plain Catalyst predicate, so set fields are pushed
+into the Parquet scan.  The saved filters of a dashboard are evaluated all at once with bit
+masks (see :mod:`rebound.operators.signatures`): one scan, a few lookups per row.
 """
 
 from __future__ import annotations
@@ -46,13 +49,7 @@ class PurchaseFilter:
     # Terms compare a column with a literal.  A NULL stored value makes the comparison NULL,
     # and NULL never satisfies WHERE or WHEN, so a NULL value fails the condition as required.
     def _dimensions_terms(self) -> list[Column]:
-        terms = []
-        for name in FILTER_DIMENSIONS:
-            value = getattr(self, name)
-            if value is None or value == "" or (name in ALL_MEANS_ANY and value == "All"):
-                continue
-            terms.append(F.col(name) == F.lit(value))
-        return terms
+        return [F.col(name) == F.lit(value) for name, value in self._dimension_values()]
 
     def _returned_terms(self) -> list[Column]:
         if self.is_returned is None:
