@@ -230,10 +230,8 @@ def policy_filter_grid(purchases: DataFrame, scenarios: list[PolicyScenario], fi
     )
     per_filter = expand_members(grouped, fbook, FILTER_MASK, "filter_id")
     counts = affected_by_scenario(per_filter, valid, sbook, ["filter_id"])
-    spark = purchases.sparkSession
-    grid = spark.createDataFrame(
-        [(s.scenario_id, fid) for s in valid for fid, _ in filters], "scenario_id string, filter_id string"
-    )
+    ids = F.array(*[F.lit(s.scenario_id) for s in valid]) if valid else F.array().cast("array<string>")
+    grid = filter_sets.select(F.explode(ids).alias("scenario_id"), "filter_id")
     joined = grid.join(counts, ["scenario_id", "filter_id"], "left")
     n = F.coalesce("n", F.lit(0))
     return joined.select(
