@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebound.functions import reason_present, round_half_even, rounded_mean
+from rebound.functions import reason_present, round_half_even
 from rebound.operators.statistics import returned, top_value
 from rebound.schema import MODEL_INPUTS, PURCHASE_SCHEMA
 
@@ -35,31 +35,50 @@ def top_reason_per_product(purchases: DataFrame, missing_label: str = "Not recor
 
 def product_profile(purchases: DataFrame) -> DataFrame:
     """Every product: rows, returns, return %, mean price and rating, top non-NULL reason
-    ('N/A' if none) and category and brand of its lowest-id row."""
-    base = (
+    ('N/A' if none) and category and brand of its lowest-id row.
+
+    One scan: rows are first aggregated by (product, reason of a returned row), which map-side
+    combining keeps cheap even for a product holding a large share of all rows; the small
+    result is then rolled up per product, where the reason groups give the top reason.
+    """
+    decimal = "decimal(24,6)"
+    reason = F.when(returned(), F.col("return_reason"))
+    groups = (
         purchases.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
+        .groupBy("product_id", reason.alias("reason"))
         .agg(
-            F.count(F.lit(1)).alias("records"),
-            F.count_if(returned()).alias("returns"),
-            rounded_mean("current_price", 2).alias("avg_price"),
-            rounded_mean("customer_rating", 1).alias("avg_rating"),
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(returned()).alias("r"),
+            F.sum(F.col("current_price").try_cast(decimal)).alias("price_sum"),
+            F.count("current_price").alias("price_n"),
+            F.sum(F.col("customer_rating").try_cast(decimal)).alias("rating_sum"),
+            F.count("customer_rating").alias("rating_n"),
+            F.min("id").alias("first_id"),
             F.min_by(F.struct("category", "brand"), "id").alias("first"),
         )
     )
-    reasons = (
-        purchases.where(returned() & F.col("product_id").isNotNull() & F.col("return_reason").isNotNull())
-        .groupBy("product_id", F.col("return_reason").alias("reason"))
-        .agg(F.count(F.lit(1)).alias("count"))
+    rank = F.when(F.col("reason").isNotNull(), F.struct(-F.col("r"), F.col("reason")))
+    per_product = groups.groupBy("product_id").agg(
+        F.sum("n").alias("records"),
+        F.sum("r").alias("returns"),
+        F.sum("price_sum").alias("price_sum"),
+        F.sum("price_n").alias("price_n"),
+        F.sum("rating_sum").alias("rating_sum"),
+        F.sum("rating_n").alias("rating_n"),
+        F.min_by("first", "first_id").alias("first"),
+        F.min_by("reason", rank).alias("top_reason"),
     )
-    top = reasons.groupBy("product_id").agg(top_value(reasons, "reason").alias("top_reason"))
-    return base.join(top, "product_id", "left").select(
+
+    def mean(total: str, count: str, digits: int):
+        return F.bround(F.try_divide(F.col(total), F.col(count).cast("decimal(20,0)")), digits).cast("double")
+
+    return per_product.select(
         "product_id",
         F.col("records").cast("bigint").alias("records"),
         F.col("returns").cast("bigint").alias("returns"),
         round_half_even(F.col("returns") * 100.0 / F.col("records"), 1).alias("return_pct"),
-        "avg_price",
-        "avg_rating",
+        mean("price_sum", "price_n", 2).alias("avg_price"),
+        mean("rating_sum", "rating_n", 1).alias("avg_rating"),
         F.coalesce("top_reason", F.lit("N/A")).alias("top_reason"),
         F.col("first.category").alias("category"),
         F.col("first.brand").alias("brand"),

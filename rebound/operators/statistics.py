@@ -160,19 +160,31 @@ def top_value(counts: DataFrame, value: str, count: str = "count") -> Column:
 
 def kpi_summary(purchases: DataFrame) -> DataFrame:
     """KPI card values: return and kept %, mean rating and price, ratings of 4 or more,
-    distinct categories and the top reason ('N/A' when nothing is returned)."""
-    reasons = (
-        purchases.where(returned())
-        .groupBy(F.coalesce("return_reason", F.lit("Unknown")).alias("reason"))
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
-    top_reason = reasons.agg(top_value(reasons, "reason").alias("top_reason")).scalar()
-    agg = purchases.agg(
+    distinct categories and the top reason ('N/A' when nothing is returned).
+
+    One scan, aggregated by (category, reason of a returned row); the small result is
+    rolled up to the reason totals and to the single card row.
+    """
+    decimal = "decimal(24,6)"
+    groups = purchases.groupBy(
+        "category", F.when(returned(), F.coalesce("return_reason", F.lit("Unknown"))).alias("reason")
+    ).agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(returned()).alias("r"),
-        exact_mean("customer_rating").alias("rating"),
-        exact_mean("current_price").alias("price"),
+        F.sum(F.col("customer_rating").try_cast(decimal)).alias("rating_sum"),
+        F.count("customer_rating").alias("rating_n"),
+        F.sum(F.col("current_price").try_cast(decimal)).alias("price_sum"),
+        F.count("current_price").alias("price_n"),
         F.count_if(F.col("customer_rating") >= 4).alias("ratings_4_plus"),
+    )
+    reasons = groups.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.sum("r").alias("count"))
+    top_reason = reasons.agg(top_value(reasons, "reason")).scalar()
+    agg = groups.agg(
+        F.sum("n").alias("n"),
+        F.sum("r").alias("r"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rating_n").cast("decimal(20,0)")).alias("rating"),
+        F.try_divide(F.sum("price_sum"), F.sum("price_n").cast("decimal(20,0)")).alias("price"),
+        F.sum("ratings_4_plus").alias("ratings_4_plus"),
         F.count_distinct("category").alias("categories"),
     )
     return agg.select(
@@ -180,7 +192,7 @@ def kpi_summary(purchases: DataFrame) -> DataFrame:
         round_half_even(safe_ratio((F.col("n") - F.col("r")) * 100, "n"), 1).alias("kept_pct"),
         F.coalesce(round_half_even("rating", 1).cast("double"), F.lit(0.0)).alias("avg_rating"),
         F.coalesce(round_half_even("price", 2).cast("double"), F.lit(0.0)).alias("avg_price"),
-        F.col("ratings_4_plus").cast("bigint").alias("ratings_4_plus"),
+        F.coalesce(F.col("ratings_4_plus"), F.lit(0)).cast("bigint").alias("ratings_4_plus"),
         F.col("categories").cast("bigint").alias("categories"),
         F.coalesce(top_reason, F.lit("N/A")).alias("top_reason"),
     )

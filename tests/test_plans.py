@@ -51,3 +51,8 @@ def test_filter_and_pruning_reach_scan(spark, tiny_dir):
 def test_breakdowns_share_one_scan(spark, tiny_dir):
     plan = _plan(analytics.return_rate_by_field(spark, tiny_dir))
     assert plan.count("FileScan parquet") == 1
+
+
+def test_product_profile_scans_once(spark, tiny_dir):
+    plan = _plan(analytics.product_profile(spark, tiny_dir))
+    assert plan.count("FileScan parquet") == 1
