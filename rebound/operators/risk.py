@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rebound.functions import predicted_flag, risk_band, round_half_even, rounded_mean, safe_ratio
-from rebound.operators.products import top_reason_per_product
+from rebound.functions import predicted_flag, risk_band, round_half_even, safe_ratio
 
 NO_RETURNS = "No returns yet"
 
@@ -37,24 +36,54 @@ def high_risk_products(scored: DataFrame, top_n: int = 10) -> DataFrame:
     return top.select(rank.cast("int").alias("rank"), "product_id", F.col("mean_risk").alias("avg_risk_score"))
 
 
+NOT_RECORDED = "Not recorded"
+
+
+def _reason_groups(scored: DataFrame) -> DataFrame:
+    """Rows aggregated by (product, reason of a returned row; NULL as 'Not recorded').
+
+    Everything the risk views need is carried: score sums, row and return counts, decimal
+    sums for exact means, and for each attribute its first non-NULL value with that row's id.
+    """
+    decimal = "decimal(24,6)"
+    reason = F.when(F.col("is_returned") == 1, F.coalesce("return_reason", F.lit(NOT_RECORDED)))
+    aggs = [
+        F.sum("risk_score").alias("risk_sum"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("is_returned") == 1).alias("r"),
+    ]
+    for column in ("category", "brand", "season"):
+        known = F.when(F.col(column).isNotNull(), F.col("id"))
+        aggs += [F.min_by(F.col(column), known).alias(column), F.min(known).alias(f"{column}_id")]
+    for column, name in (("current_price", "price"), ("markdown_percentage", "markdown"), ("customer_rating", "rating")):
+        aggs += [F.sum(F.col(column).try_cast(decimal)).alias(f"{name}_sum"), F.count(column).alias(f"{name}_n")]
+    return scored.where(F.col("product_id").isNotNull()).groupBy("product_id", reason.alias("reason")).agg(*aggs)
+
+
 def _details(scored: DataFrame, top_n: int) -> DataFrame:
-    """Top products with first known attributes and exact means; keeps ``mean_risk``."""
-    per_product = (
-        scored.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(
-            F.avg("risk_score").alias("mean_risk"),
-            _first_known("category").alias("category"),
-            _first_known("brand").alias("brand"),
-            _first_known("season").alias("season"),
-            rounded_mean("current_price", 2).alias("avg_price"),
-            rounded_mean("markdown_percentage", 2).alias("avg_markdown"),
-            rounded_mean("customer_rating", 2).alias("avg_rating"),
-        )
+    """Top products with first known attributes, exact means and top reason; keeps
+    ``mean_risk`` (unrounded) and ``rank``.  One scan of the scored rows."""
+    groups = _reason_groups(scored)
+    rank_reason = F.when(F.col("reason").isNotNull(), F.struct(-F.col("r"), F.col("reason")))
+
+    def exact(name: str) -> F.Column:
+        return F.bround(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n").cast("decimal(20,0)")), 2).cast("double")
+
+    per_product = groups.groupBy("product_id").agg(
+        (F.sum("risk_sum") / F.sum("n")).alias("mean_risk"),
+        *[F.min_by(F.col(c), F.col(f"{c}_id")).alias(c) for c in ("category", "brand", "season")],
+        exact("price").alias("avg_price"),
+        exact("markdown").alias("avg_markdown"),
+        exact("rating").alias("avg_rating"),
+        F.min_by("reason", rank_reason).alias("top_reason"),
     )
     top = per_product.orderBy(F.desc("mean_risk"), "product_id").limit(top_n)
     rank = F.row_number().over(Window.orderBy(F.desc("mean_risk"), "product_id"))
-    return top.withColumn("rank", rank.cast("int")).withColumn("avg_risk_score", round_half_even("mean_risk", 4))
+    return (
+        top.withColumn("rank", rank.cast("int"))
+        .withColumn("avg_risk_score", round_half_even("mean_risk", 4))
+        .withColumn("top_reason", F.coalesce("top_reason", F.lit(NO_RETURNS)))
+    )
 
 
 DETAIL_COLUMNS = ["product_id", "avg_risk_score", "category", "brand", "season", "avg_price", "avg_markdown", "avg_rating"]
@@ -67,13 +96,9 @@ def high_risk_details(scored: DataFrame, top_n: int = 20) -> DataFrame:
 
 
 def risk_with_top_reason(scored: DataFrame, top_n: int = 20) -> DataFrame:
-    """:func:`high_risk_details` with each product's most common return reason."""
-    details = _details(scored, top_n)
-    reasons = top_reason_per_product(scored.join(details.select("product_id"), "product_id", "left_semi"))
-    return (
-        details.join(reasons.select("product_id", "top_reason"), "product_id", "left")
-        .select(*DETAIL_COLUMNS, F.coalesce("top_reason", F.lit(NO_RETURNS)).alias("top_reason"), "rank", "mean_risk")
-    )
+    """:func:`high_risk_details` with each product's most common return reason (NULL
+    reasons as 'Not recorded', ties to the smallest text; 'No returns yet' if none)."""
+    return _details(scored, top_n).select(*DETAIL_COLUMNS, "top_reason", "rank", "mean_risk")
 
 
 # Relative tiers: High from the 0.75 quantile of the ranked scores, Medium from the 0.40.
