@@ -39,7 +39,7 @@ def high_risk_products(scored: DataFrame, top_n: int = 10) -> DataFrame:
 NOT_RECORDED = "Not recorded"
 
 
-def _reason_groups(scored: DataFrame) -> DataFrame:
+def _reason_groups(scored: DataFrame, with_reasons: bool = True) -> DataFrame:
     """Rows aggregated by (product, reason of a returned row; NULL as 'Not recorded').
 
     Everything the risk views need is carried: score sums, row and return counts, decimal
@@ -47,6 +47,8 @@ def _reason_groups(scored: DataFrame) -> DataFrame:
     """
     decimal = "decimal(24,6)"
     reason = F.when(F.col("is_returned") == 1, F.coalesce("return_reason", F.lit(NOT_RECORDED)))
+    if not with_reasons:
+        reason = F.lit(None).cast("string")
     aggs = [
         F.sum("risk_score").alias("risk_sum"),
         F.count(F.lit(1)).alias("n"),
@@ -60,10 +62,10 @@ def _reason_groups(scored: DataFrame) -> DataFrame:
     return scored.where(F.col("product_id").isNotNull()).groupBy("product_id", reason.alias("reason")).agg(*aggs)
 
 
-def _details(scored: DataFrame, top_n: int) -> DataFrame:
-    """Top products with first known attributes, exact means and top reason; keeps
-    ``mean_risk`` (unrounded) and ``rank``.  One scan of the scored rows."""
-    groups = _reason_groups(scored)
+def _details(scored: DataFrame, top_n: int, with_reasons: bool = True) -> DataFrame:
+    """Top products with first known attributes, exact means and (optionally) top reason;
+    keeps ``mean_risk`` (unrounded) and ``rank``.  One scan of the scored rows."""
+    groups = _reason_groups(scored, with_reasons)
     rank_reason = F.when(F.col("reason").isNotNull(), F.struct(-F.col("r"), F.col("reason")))
 
     def exact(name: str) -> F.Column:
@@ -92,7 +94,7 @@ DETAIL_COLUMNS = ["product_id", "avg_risk_score", "category", "brand", "season",
 def high_risk_details(scored: DataFrame, top_n: int = 20) -> DataFrame:
     """The ``top_n`` riskiest products with first known category, brand and season, and
     mean price, markdown and rating; risk rounded to 4 decimals and means to 2 after ranking."""
-    return _details(scored, top_n).select("rank", *DETAIL_COLUMNS).orderBy("rank")
+    return _details(scored, top_n, with_reasons=False).select("rank", *DETAIL_COLUMNS).orderBy("rank")
 
 
 def risk_with_top_reason(scored: DataFrame, top_n: int = 20) -> DataFrame:
@@ -108,7 +110,7 @@ TIER_QUANTILES = (0.40, 0.75)
 def risk_tiers(scored: DataFrame, top_n: int = 20) -> DataFrame:
     """'High', 'Medium' or 'Low' for the ranked products, cut at linear-interpolation
     quantiles of their own rounded scores."""
-    details = _details(scored, top_n).cache()
+    details = _details(scored, top_n, with_reasons=False).cache()
     cuts = details.agg(F.percentile("avg_risk_score", F.array(*[F.lit(q) for q in TIER_QUANTILES])).alias("q"))
     q40, q75 = cuts.first()["q"] or [None, None]
     tier = (
