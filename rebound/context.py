@@ -25,8 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not base and spark.sparkContext.master.startswith("local"):
         import tempfile
 
-        base = tempfile.mkdtemp(prefix="rebound-")
-        spark.conf.set("spark.checkpoint.dir", base)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rebound-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a shared folder for job output")
     return base.rstrip("/")

@@ -26,8 +26,8 @@ def spark() -> SparkSession:
         .config("spark.ui.enabled", "false")
     )
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="rebound-tests-"))
+    if not session.conf.get("spark.checkpoint.dir", None) and session.sparkContext.getCheckpointDir() is None:
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="rebound-tests-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
