@@ -107,10 +107,10 @@ def risk_with_top_reason(scored: DataFrame, top_n: int = 20) -> DataFrame:
 TIER_QUANTILES = (0.40, 0.75)
 
 
-def risk_tiers(scored: DataFrame, top_n: int = 20) -> DataFrame:
-    """'High', 'Medium' or 'Low' for the ranked products, cut at linear-interpolation
-    quantiles of their own rounded scores."""
-    details = _details(scored, top_n, with_reasons=False).cache()
+def with_tiers(details: DataFrame) -> DataFrame:
+    """Add ``tier`` to ranked products: 'High' from the 0.75 and 'Medium' from the 0.40
+    linear-interpolation quantile of their own rounded scores, else 'Low'."""
+    details = details.cache()
     cuts = details.agg(F.percentile("avg_risk_score", F.array(*[F.lit(q) for q in TIER_QUANTILES])).alias("q"))
     q40, q75 = cuts.first()["q"] or [None, None]
     tier = (
@@ -118,7 +118,17 @@ def risk_tiers(scored: DataFrame, top_n: int = 20) -> DataFrame:
         .when(F.col("avg_risk_score") >= F.lit(q40), "Medium")
         .otherwise("Low")
     )
-    return details.select("product_id", "avg_risk_score", tier.alias("tier"), "rank")
+    return details.withColumn("tier", tier)
+
+
+def risk_tiers(scored: DataFrame, top_n: int = 20) -> DataFrame:
+    """Relative tier of each of the ``top_n`` riskiest products."""
+    return with_tiers(_details(scored, top_n, with_reasons=False)).select("product_id", "avg_risk_score", "tier", "rank")
+
+
+def ranked_products(scored: DataFrame, top_n: int = 20) -> DataFrame:
+    """The ``top_n`` riskiest products with details, top reason and tier, from one pass."""
+    return with_tiers(_details(scored, top_n)).select("rank", *DETAIL_COLUMNS, "top_reason", "tier")
 
 
 def risk_bands(scored: DataFrame) -> DataFrame:

@@ -174,9 +174,7 @@ def train_and_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     purchases = read_purchases(spark, tables_dir)
     scores = score_risk(spark, tables_dir)
     scored = purchases.join(scores.select("id", "risk_score"), "id")
-    ranked = risk.risk_with_top_reason(scored)
-    tiers = risk.risk_tiers(scored).select("product_id", "tier")
-    return ranked.join(tiers, "product_id").select("rank", *risk.DETAIL_COLUMNS, "top_reason", "tier").orderBy("rank")
+    return risk.ranked_products(scored).orderBy("rank")
 
 
 def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:

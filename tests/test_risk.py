@@ -57,3 +57,9 @@ def test_recommendations_rules(scored, edge):
 def test_brief_compares_with_store_rate(scored):
     b = {r.product_id: r for r in risk.product_risk_brief(scored, 20).collect()}
     assert b["P1"].risk_pct == 80.0 and b["P1"].store_return_pct == 62.5
+
+
+def test_ranked_products_carry_reason_and_tier(scored):
+    rows = {r.product_id: (r["rank"], r.top_reason, r.tier) for r in risk.ranked_products(scored, 20).collect()}
+    assert rows == {"P1": (1, "Faulty", "High"), "P3": (2, "Faulty", "Medium"),
+                    "P2": (3, "Faulty", "Low"), "P4": (4, "No returns yet", "Low")}
