@@ -130,3 +130,19 @@ def test_reload_switches_versions_without_mixing(spark, dirty):
     assert (first, second) == (5, 2)
     fresh = spark.newSession()
     assert store.load_if_empty(fresh, dirty, "reload_test", location).first().row_count == 2
+
+
+def test_interrupted_incremental_run_is_invisible_and_retried(spark, small_dir):
+    lines = read_feed_lines(spark, small_dir)
+    names = sorted(r.file_name for r in lines.select("file_name").distinct().collect())
+    target = run_dir(spark, "test_interrupted")
+    loader = store.IncrementalLoader(spark, target)
+    # A run that wrote its rows but died before recording them in the ledger.
+    orphan = feed.parse_feed(lines.where(F.col("file_name") == names[0])).withColumn("run_id", F.lit("000-dead"))
+    orphan.write.partitionBy("run_id").parquet(f"{target}/data")
+    assert loader.loaded().count() == 0
+    loader.run(lines)
+    loaded = loader.loaded()
+    assert loaded.count() == feed.parse_feed(lines).count()
+    assert loaded.where(F.col("file_name") == names[0]).select("line_number").distinct().count() == \
+        loaded.where(F.col("file_name") == names[0]).count()
