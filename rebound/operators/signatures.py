@@ -102,23 +102,26 @@ class ColumnRule:
     bounds: set = field(default_factory=set)
 
 
-# A member's test of one coded value: (column, kind, payload) -> bool, evaluated in Python.
-Test = Callable[[str, object], bool]
+# A member's test on one column, evaluated in Python once per code: it receives the code's
+# description (("value", v) or ("other", None) for listed columns, an Interval for ordered
+# ones) and says whether every value with that code satisfies the member.
+CodeTest = Callable[[object], bool]
 
 
 class MaskBook:
     """Members (filters or scenarios) over coded columns, combined with AND or OR.
 
-    Each member is a dict column -> test(kind, code_value) -> bool.  For AND, a member
-    without a test on a column passes every code of it (NULL included); for OR, it
-    contributes nothing for that column.
+    Each member maps columns to a :data:`CodeTest`.  For AND, a member without a test on a
+    column passes every code of it (NULL included); for OR, it contributes nothing for that
+    column.  NULL values never satisfy a test.
     """
 
     def __init__(self, combine: str):
-        assert combine in ("and", "or")
+        if combine not in ("and", "or"):
+            raise ValueError("combine must be 'and' or 'or'")
         self.combine = combine
         self.rules: dict[str, ColumnRule] = {}
-        self.members: list[tuple[str, dict[str, Callable]]] = []
+        self.members: list[tuple[str, dict[str, CodeTest]]] = []
 
     def listed(self, column: str, value) -> None:
         self.rules.setdefault(column, ColumnRule()).listed.add(value)
@@ -126,7 +129,7 @@ class MaskBook:
     def bound(self, column: str, value) -> None:
         self.rules.setdefault(column, ColumnRule()).bounds.add(value)
 
-    def add(self, member_id: str, tests: dict[str, Callable]) -> None:
+    def add(self, member_id: str, tests: dict[str, CodeTest]) -> None:
         self.members.append((member_id, tests))
 
     @property
@@ -178,7 +181,7 @@ class MaskBook:
             out.append(word.alias(f"{prefix}{w}"))
         return out
 
-    def member_ids(self, prefix: str, out_col: str) -> Column:
+    def member_ids(self, prefix: str) -> Column:
         """Array of the member ids whose bits are set (to explode on aggregated masks)."""
         ids = []
         for w in range(self.words):
@@ -191,7 +194,7 @@ class MaskBook:
 
 def expand_members(df: DataFrame, book: MaskBook, prefix: str, out_col: str) -> DataFrame:
     """One row per (input row, member whose bit is set); use on aggregated masks."""
-    return df.select(F.explode(book.member_ids(prefix, out_col)).alias(out_col), *df.columns).where(
+    return df.select(F.explode(book.member_ids(prefix)).alias(out_col), *df.columns).where(
         F.col(out_col).isNotNull()
     )
 
