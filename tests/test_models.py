@@ -191,3 +191,20 @@ def test_scoring_falls_back_to_training_median(spark, tiny_dir):
     batch = purchases.limit(20).withColumn("customer_rating", F.lit(None).cast("double"))
     scores = risk_model.score(trained.model, batch).collect()
     assert len(scores) == 20 and all(0.0 <= r.risk_score <= 1.0 for r in scores)
+
+
+def test_silhouette_with_empty_blocks(spark):
+    rows = [(i, i % 2, float(i), 0.0, 0.0, 0.0, 0.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "id long, cluster int, " + ", ".join(f"{c} double" for c in segments.DIMENSIONS))
+    x = np.array([[r[2]] for r in rows])
+    labels = np.array([r[1] for r in rows])
+    d = np.abs(x - x.T)
+    expected = []
+    for i in range(5):
+        own = (labels == labels[i]) & (np.arange(5) != i)
+        a = d[i, own].mean()
+        b = d[i, labels != labels[i]].mean()
+        expected.append((b - a) / max(a, b))
+    for size in (1, 2, 3):
+        got = segments.silhouette_scores(df, block_size=size).agg(F.avg("s")).first()[0]
+        assert got == pytest.approx(float(np.mean(expected)), abs=1e-12)
