@@ -52,3 +52,33 @@ def test_summary_report_orders_reasons_and_formats(spark, small_dir):
     assert [r.position for r in rows] == list(range(1, len(rows) + 1))
     stats = {r.metric: r.value for r in report.where("section = 'statistics'").collect()}
     assert stats["total_records"] == str(purchases.count()) and len(stats["avg_price"].split(".")[1]) == 2
+
+
+def test_summary_csv_quotes_every_field(spark, tiny_dir):
+    import csv
+    import glob
+    import os
+
+    from rebound.plans.reports import summary_report
+    from rebound.sources.tables import read_kpi_targets, read_purchases
+
+    report = summary_report(read_purchases(spark, tiny_dir), read_kpi_targets(spark, tiny_dir).limit(0), "none", dt.datetime(2026, 1, 1))
+    folder = run_dir(spark, "test_summary_quotes")
+    write_csv(report, folder, quote_all=True)
+    local = folder.split(":", 1)[1] if folder.startswith("file:") else folder
+    lines = [line for path in glob.glob(os.path.join(local, "part-*")) for line in open(path, encoding="utf-8").read().splitlines()]
+    assert lines
+    for line in lines:
+        fields = next(csv.reader([line]))
+        raw = line.split('","')
+        assert line.startswith('"') and line.endswith('"') and len(raw) == len(fields)
+
+
+def test_csv_round_trip_without_header(spark, odd_dir):
+    from rebound.sources.tables import read_purchases
+
+    purchases = read_purchases(spark, odd_dir)
+    folder = run_dir(spark, "test_no_header")
+    write_csv(purchases, folder, sep="|", header=False)
+    back = read_csv(spark, folder, PURCHASE_SCHEMA, sep="|", header=False)
+    assert back.count() == purchases.count() and back.exceptAll(purchases).count() == 0
