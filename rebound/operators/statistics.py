@@ -162,8 +162,8 @@ def kpi_summary(purchases: DataFrame) -> DataFrame:
     """KPI card values: return and kept %, mean rating and price, ratings of 4 or more,
     distinct categories and the top reason ('N/A' when nothing is returned).
 
-    One scan, aggregated by (category, reason of a returned row); the small result is
-    rolled up to the reason totals and to the single card row.
+    One scan, aggregated by (category, reason of a returned row); the small result gets each
+    reason's total across categories and is rolled up to the single card row.
     """
     decimal = "decimal(24,6)"
     groups = purchases.groupBy(
@@ -177,9 +177,12 @@ def kpi_summary(purchases: DataFrame) -> DataFrame:
         F.count("current_price").alias("price_n"),
         F.count_if(F.col("customer_rating") >= 4).alias("ratings_4_plus"),
     )
-    reasons = groups.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.sum("r").alias("count"))
-    top_reason = reasons.agg(top_value(reasons, "reason")).scalar()
-    agg = groups.agg(
+    # Reason totals over categories: each window partition holds one reason's few category rows.
+    with_totals = groups.withColumn("reason_total", F.sum("r").over(Window.partitionBy("reason")))
+    agg = with_totals.agg(
+        F.min_by(
+            F.col("reason"), F.when(F.col("reason").isNotNull(), F.struct(-F.col("reason_total"), F.col("reason")))
+        ).alias("top_reason"),
         F.sum("n").alias("n"),
         F.sum("r").alias("r"),
         F.try_divide(F.sum("rating_sum"), F.sum("rating_n").cast("decimal(20,0)")).alias("rating"),
@@ -194,7 +197,7 @@ def kpi_summary(purchases: DataFrame) -> DataFrame:
         F.coalesce(round_half_even("price", 2).cast("double"), F.lit(0.0)).alias("avg_price"),
         F.coalesce(F.col("ratings_4_plus"), F.lit(0)).cast("bigint").alias("ratings_4_plus"),
         F.col("categories").cast("bigint").alias("categories"),
-        F.coalesce(top_reason, F.lit("N/A")).alias("top_reason"),
+        F.coalesce("top_reason", F.lit("N/A")).alias("top_reason"),
     )
 
 
