@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from rebound.schema import PURCHASE_SCHEMA
 from rebound.sources.feed import split_delivered
 
+# A file source otherwise ignores files dated over a week before the newest one it has seen.  The
+# price is that the query's checkpoint remembers the name of every file.
+ANY_AGE = "36500d"
+
 
 def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivered files under ``landing`` as a stream of lines.
@@ -18,6 +22,7 @@ def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int |
     arrival time recorded by the file system.
     """
     reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
+    reader = reader.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.load(landing).select(
@@ -30,7 +35,7 @@ def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int |
 
 def arriving_purchases(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Purchase rows as Parquet files land under ``landing``, with the declared schema."""
-    reader = spark.readStream.schema(PURCHASE_SCHEMA)
+    reader = spark.readStream.schema(PURCHASE_SCHEMA).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(landing)
