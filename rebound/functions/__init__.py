@@ -1,7 +1,7 @@
 """Column-level building blocks: every function here returns a Spark ``Column`` that
 stays inside whole-stage code generation (no Python UDFs)."""
 
-from rebound.functions.numeric import clip, exact_mean, round_half_even, rounded_mean, safe_ratio
+from rebound.functions.numeric import clip, exact_mean, round_half_even, rounded_mean, rounded_quotient, safe_ratio
 from rebound.functions.parsing import (
     NULL_TOKENS,
     parse_decimal,
@@ -19,6 +19,7 @@ __all__ = [
     "clip",
     "exact_mean",
     "rounded_mean",
+    "rounded_quotient",
     "feature_label",
     "normalise_reason",
     "null_if_token",

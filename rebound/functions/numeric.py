@@ -44,6 +44,23 @@ def exact_mean(c: Column | str) -> Column:
     return F.try_divide(F.sum(x), F.count(x).cast("decimal(20,0)"))
 
 
+def rounded_quotient(total: Column | str, count: Column | str, digits: int) -> Column:
+    """total / count rounded once, ties to even, as a double; NULL when the count is 0 or NULL.
+
+    ``total`` is an integer or a decimal with at most six decimals.  A decimal quotient keeps only
+    some digits, and rounding it again can move a value just above a tie below it; so the
+    remainder decides here.
+    """
+    whole = "decimal(38,0)"
+    numerator = (_col(total).cast("decimal(32,6)") * F.lit(10**6)).cast(whole)
+    divisor = (F.nullif(_col(count), F.lit(0)).cast("decimal(20,0)") * F.lit(10 ** (6 - digits))).cast(whole)
+    rest = F.pmod(numerator, divisor)
+    floor = ((numerator - rest) / divisor).cast("bigint")
+    up = (rest * 2 > divisor) | ((rest * 2 == divisor) & (floor % 2 != 0))
+    return (floor + up.cast("int")).cast("double") / 10**digits
+
+
 def rounded_mean(c: Column | str, digits: int) -> Column:
-    """Aggregate: :func:`exact_mean` rounded half to even, as a double."""
-    return F.bround(exact_mean(c), digits).cast("double")
+    """Aggregate: the exact mean of the non-NULL values, rounded half to even, as a double."""
+    x = _col(c).try_cast(MEAN_DECIMAL)
+    return rounded_quotient(F.sum(x), F.count(x), digits)

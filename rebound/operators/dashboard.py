@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rebound.functions import rounded_quotient
 from rebound.operators.statistics import period_label, returned
 
 SECTIONS = ("statistics", "return_reasons", "trend_monthly", "rate_by_category")
@@ -116,10 +117,6 @@ def panel_aggregates(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _mean(total: str, count: str) -> Column:
-    return F.try_divide(F.col(total), F.col(count).cast("decimal(20,0)"))
-
-
 def _metrics(df: DataFrame, section: str, item: Column, pairs: list[tuple[str, Column]]) -> DataFrame:
     arr = F.array(*[F.struct(F.lit(m).alias("metric"), v.cast("double").alias("value")) for m, v in pairs])
     return df.select(F.lit(section).alias("section"), item.cast("string").alias("item"), F.inline(arr))
@@ -142,10 +139,10 @@ def dashboard_panels(aggregates: DataFrame, kpi_targets: DataFrame, top_n_brands
     top_reason = reasons.agg(F.min_by(F.col("item"), F.struct(-F.col("records"), F.col("item")))).scalar()
     categories = aggregates.where(F.col("section") == "category").agg(F.count(F.lit(1))).scalar()
     cards = whole.select(
-        F.bround(rate * 100, 1).alias("return_pct"),
-        F.bround(F.coalesce(F.try_divide((F.col("records") - F.col("returned")).cast("double"), F.col("records").cast("double")), F.lit(0.0)) * 100, 1).alias("kept_pct"),
-        F.coalesce(F.bround(_mean("rating_sum", "rating_n"), 1).cast("double"), F.lit(0.0)).alias("avg_rating"),
-        F.coalesce(F.bround(_mean("price_sum", "price_n"), 2).cast("double"), F.lit(0.0)).alias("avg_price"),
+        F.coalesce(rounded_quotient(F.col("returned") * 100, "records", 1), F.lit(0.0)).alias("return_pct"),
+        F.coalesce(rounded_quotient((F.col("records") - F.col("returned")) * 100, "records", 1), F.lit(0.0)).alias("kept_pct"),
+        F.coalesce(rounded_quotient("rating_sum", "rating_n", 1), F.lit(0.0)).alias("avg_rating"),
+        F.coalesce(rounded_quotient("price_sum", "price_n", 2), F.lit(0.0)).alias("avg_price"),
         F.col("ratings_4_plus").cast("bigint").alias("ratings_4_plus"),
         categories.cast("bigint").alias("categories"),
         F.coalesce(top_reason, F.lit("N/A")).alias("top_reason"),
@@ -180,7 +177,7 @@ def dashboard_panels(aggregates: DataFrame, kpi_targets: DataFrame, top_n_brands
                      [("return_rate", rate), ("records", F.col("records"))])
         )
     brands = aggregates.where(F.col("section") == "brand").select(
-        F.col("item").alias("brand"), F.bround(rate * 100, 1).alias("return_pct"), "records"
+        F.col("item").alias("brand"), F.coalesce(rounded_quotient(F.col("returned") * 100, "records", 1), F.lit(0.0)).alias("return_pct"), "records"
     ).orderBy(F.desc("return_pct"), "brand").limit(top_n_brands)
     ranked = brands.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("return_pct"), "brand")))
     parts.append(_metrics(ranked, "top_brands", F.col("brand"),

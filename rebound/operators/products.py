@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebound.functions import reason_present, round_half_even
+from rebound.functions import reason_present, rounded_quotient
 from rebound.operators.statistics import returned, top_value
 from rebound.schema import MODEL_INPUTS, PURCHASE_SCHEMA
 
@@ -69,16 +69,13 @@ def product_profile(purchases: DataFrame) -> DataFrame:
         F.min_by("reason", rank).alias("top_reason"),
     )
 
-    def mean(total: str, count: str, digits: int):
-        return F.bround(F.try_divide(F.col(total), F.col(count).cast("decimal(20,0)")), digits).cast("double")
-
     return per_product.select(
         "product_id",
         F.col("records").cast("bigint").alias("records"),
         F.col("returns").cast("bigint").alias("returns"),
-        round_half_even(F.col("returns") * 100.0 / F.col("records"), 1).alias("return_pct"),
-        mean("price_sum", "price_n", 2).alias("avg_price"),
-        mean("rating_sum", "rating_n", 1).alias("avg_rating"),
+        rounded_quotient(F.col("returns") * 100, "records", 1).alias("return_pct"),
+        rounded_quotient("price_sum", "price_n", 2).alias("avg_price"),
+        rounded_quotient("rating_sum", "rating_n", 1).alias("avg_rating"),
         F.coalesce("top_reason", F.lit("N/A")).alias("top_reason"),
         F.col("first.category").alias("category"),
         F.col("first.brand").alias("brand"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rebound.functions import predicted_flag, risk_band, round_half_even, safe_ratio
+from rebound.functions import predicted_flag, risk_band, round_half_even, rounded_quotient
 
 NO_RETURNS = "No returns yet"
 
@@ -69,7 +69,7 @@ def _details(scored: DataFrame, top_n: int, with_reasons: bool = True) -> DataFr
     rank_reason = F.when(F.col("reason").isNotNull(), F.struct(-F.col("r"), F.col("reason")))
 
     def exact(name: str) -> F.Column:
-        return F.bround(F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_n").cast("decimal(20,0)")), 2).cast("double")
+        return rounded_quotient(F.sum(f"{name}_sum"), F.sum(f"{name}_n"), 2)
 
     per_product = groups.groupBy("product_id").agg(
         (F.sum("risk_sum") / F.sum("n")).alias("mean_risk"),
@@ -142,12 +142,13 @@ def predicted_returns(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
 def product_risk_brief(scored: DataFrame, top_n: int = 20) -> DataFrame:
     """Facts for explaining each high-risk product: attributes, prices, rating, top reason,
     and its risk % beside the whole table's return % (1 decimal each)."""
-    store_rate = scored.agg(safe_ratio(F.count_if(F.col("is_returned") == 1), F.count(F.lit(1)))).scalar()
+    returned_pct = rounded_quotient(F.count_if(F.col("is_returned") == 1) * 100, F.count(F.lit(1)), 1)
+    store_pct = scored.agg(F.coalesce(returned_pct, F.lit(0.0))).scalar()
     ranked = risk_with_top_reason(scored, top_n)
     return ranked.select(
         "product_id", "category", "brand", "season", "avg_price", "avg_markdown", "avg_rating", "top_reason",
         round_half_even(F.col("mean_risk") * 100, 1).alias("risk_pct"),
-        round_half_even(store_rate * 100, 1).alias("store_return_pct"),
+        store_pct.alias("store_return_pct"),
     )
 
 

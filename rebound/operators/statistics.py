@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rebound.functions import exact_mean, normalise_reason, round_half_even, safe_ratio
+from rebound.functions import exact_mean, normalise_reason, round_half_even, rounded_quotient, safe_ratio
 from rebound.operators.ordering import row_positions
 
 def returned() -> Column:
@@ -149,7 +149,7 @@ def dataset_status(purchases: DataFrame) -> DataFrame:
     return agg.select(
         "total_records",
         "returned_records",
-        round_half_even(safe_ratio(F.col("returned_records") * 100, "total_records"), 1).alias("return_pct"),
+        F.coalesce(rounded_quotient(F.col("returned_records") * 100, "total_records", 1), F.lit(0.0)).alias("return_pct"),
     )
 
 
@@ -185,16 +185,16 @@ def kpi_summary(purchases: DataFrame) -> DataFrame:
         ).alias("top_reason"),
         F.sum("n").alias("n"),
         F.sum("r").alias("r"),
-        F.try_divide(F.sum("rating_sum"), F.sum("rating_n").cast("decimal(20,0)")).alias("rating"),
-        F.try_divide(F.sum("price_sum"), F.sum("price_n").cast("decimal(20,0)")).alias("price"),
+        rounded_quotient(F.sum("rating_sum"), F.sum("rating_n"), 1).alias("rating"),
+        rounded_quotient(F.sum("price_sum"), F.sum("price_n"), 2).alias("price"),
         F.sum("ratings_4_plus").alias("ratings_4_plus"),
         F.count_distinct("category").alias("categories"),
     )
     return agg.select(
-        round_half_even(safe_ratio(F.col("r") * 100, "n"), 1).alias("return_pct"),
-        round_half_even(safe_ratio((F.col("n") - F.col("r")) * 100, "n"), 1).alias("kept_pct"),
-        F.coalesce(round_half_even("rating", 1).cast("double"), F.lit(0.0)).alias("avg_rating"),
-        F.coalesce(round_half_even("price", 2).cast("double"), F.lit(0.0)).alias("avg_price"),
+        F.coalesce(rounded_quotient(F.col("r") * 100, "n", 1), F.lit(0.0)).alias("return_pct"),
+        F.coalesce(rounded_quotient((F.col("n") - F.col("r")) * 100, "n", 1), F.lit(0.0)).alias("kept_pct"),
+        F.coalesce("rating", F.lit(0.0)).alias("avg_rating"),
+        F.coalesce("price", F.lit(0.0)).alias("avg_price"),
         F.coalesce(F.col("ratings_4_plus"), F.lit(0)).cast("bigint").alias("ratings_4_plus"),
         F.col("categories").cast("bigint").alias("categories"),
         F.coalesce("top_reason", F.lit("N/A")).alias("top_reason"),
@@ -206,8 +206,8 @@ def top_brands(purchases: DataFrame, top_n: int = 15) -> DataFrame:
     ranked = (
         purchases.where(F.col("brand").isNotNull())
         .groupBy("brand")
-        .agg(F.avg("is_returned").alias("rate"), F.count(F.lit(1)).alias("records"))
-        .select("brand", round_half_even(F.col("rate") * 100, 1).alias("return_pct"), "records")
+        .agg(F.sum("is_returned").alias("returned"), F.count(F.lit(1)).alias("records"))
+        .select("brand", rounded_quotient(F.col("returned") * 100, "records", 1).alias("return_pct"), "records")
         .orderBy(F.desc("return_pct"), "brand")
         .limit(top_n)
     )
