@@ -125,16 +125,23 @@ def _impact_columns(n: Column, returns: Column, affected: Column) -> list[Column
 def affected_by_scenario(grouped: DataFrame, scenarios: list[PolicyScenario], book: MaskBook, keys: list[str]) -> DataFrame:
     """From rows aggregated by (keys, scenario mask) with counts ``n`` and returns ``r``: per
     key and scenario, rows n, returns, and the returned rows the scenario restricts."""
-    base = grouped.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("r").alias("returns"))
-    hit = (
-        expand_members(grouped, book, SCENARIO_MASK, "scenario_id")
-        .groupBy(*keys, "scenario_id")
-        .agg(F.sum("r").alias("affected"))
+    hits = F.filter(book.member_ids(SCENARIO_MASK), lambda i: i.isNotNull())
+    whole = F.struct(F.lit(True).alias("whole"), F.lit(None).cast("string").alias("scenario_id"))
+    marked = F.transform(hits, lambda i: F.struct(F.lit(False).alias("whole"), i.alias("scenario_id")))
+    counted = (
+        grouped.select(*keys, "n", "r", F.explode(F.concat(F.array(whole), marked)).alias("of"))
+        .groupBy(*keys, "of")
+        .agg(F.sum("n").alias("n"), F.sum("r").alias("r"))
+    )
+    is_whole, restricted = F.col("of.whole"), F.struct("of.scenario_id", "r")
+    per_key = counted.groupBy(*keys).agg(
+        F.max(F.when(is_whole, F.col("n"))).alias("n"),
+        F.max(F.when(is_whole, F.col("r"))).alias("returns"),
+        F.map_from_entries(F.collect_list(F.when(~is_whole, restricted))).alias("affected"),  # one entry per scenario
     )
     ids = F.array(*[F.lit(s.scenario_id) for s in scenarios]) if scenarios else F.array().cast("array<string>")
-    full = base.select(*keys, "n", "returns", F.explode(ids).alias("scenario_id"))
-    return full.join(hit, [*keys, "scenario_id"], "left").select(
-        *keys, "n", "returns", "scenario_id", F.coalesce("affected", F.lit(0)).alias("affected")
+    return per_key.select(*keys, "n", "returns", "affected", F.explode(ids).alias("scenario_id")).withColumn(
+        "affected", F.coalesce(F.element_at("affected", F.col("scenario_id")), F.lit(0))
     )
 
 

@@ -15,7 +15,6 @@ literals rather than the data, are expanded into filter ids.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from functools import reduce
@@ -60,28 +59,11 @@ def intervals(bounds: list) -> list[Interval]:
 def interval_code(value: Column, bounds: list) -> Column:
     """0-based code of ``value`` in :func:`intervals` order; -1 for NULL.
 
-    Dates use a lookup array indexed by day; other values a balanced binary search.
+    A balanced binary search, so its size follows the number of bounds and not their range.
     """
     if not bounds:
         return F.when(value.isNull(), F.lit(NULL_CODE)).otherwise(F.lit(0))
     top = 2 * len(bounds)
-    if isinstance(bounds[0], dt.date):
-        first, last = bounds[0], bounds[-1]
-        table = []
-        j = 0
-        for offset in range((last - first).days + 1):
-            day = first + dt.timedelta(days=offset)
-            while j < len(bounds) and bounds[j] < day:
-                j += 1
-            table.append(2 * j + 1 if j < len(bounds) and bounds[j] == day else 2 * j)
-        days = F.datediff(value, F.lit(first))
-        inside = F.element_at(F.array(*[F.lit(c) for c in table]), days + 1)
-        return (
-            F.when(value.isNull(), F.lit(NULL_CODE))
-            .when(value < F.lit(first), F.lit(0))
-            .when(value > F.lit(last), F.lit(top))
-            .otherwise(inside)
-        )
 
     def build(lo: int, hi: int) -> Column:
         if lo == hi:
