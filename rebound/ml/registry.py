@@ -13,6 +13,8 @@ import uuid
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from rebound.sources.tables import read_if_present
+
 
 class ModelRegistry:
     def __init__(self, spark: SparkSession, root: str):
@@ -37,9 +39,8 @@ class ModelRegistry:
         self._record(None)
 
     def current(self) -> str | None:
-        try:
-            events = self.spark.read.parquet(self.events)
-        except Exception:
+        events = read_if_present(self.spark, self.events, "recorded_ns long, model_path string")
+        if events is None:
             return None
         latest = events.orderBy(F.desc("recorded_ns")).limit(1).collect()
         return latest[0]["model_path"] if latest else None

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from rebound.schema import PURCHASE_SCHEMA, purchase_ddl
 from rebound.sources.feed import parse_feed
+from rebound.sources.tables import read_if_present
 
 PURCHASE_FIELDS = [f.name for f in PURCHASE_SCHEMA.fields]
 
@@ -40,9 +41,8 @@ class VersionedTable:
         return f"{self.base}/v-{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
 
     def current_location(self) -> str | None:
-        try:
-            events = self.spark.read.parquet(self.log)
-        except Exception:
+        events = read_if_present(self.spark, self.log, "recorded_ns long, location string")
+        if events is None:
             return None
         latest = events.orderBy(F.desc("recorded_ns")).limit(1).collect()
         return latest[0]["location"] if latest else None
@@ -120,9 +120,10 @@ class IncrementalLoader:
     """Scheduled import that loads each delivered file exactly once across runs.
 
     Layout under ``target``: ``data/run_id=<run>/`` holds a run's rows; ``ledger/`` lists
-    (file_name, run_id) for committed runs.  A run writes its data first and then its ledger
-    rows; readers only see runs present in the ledger.  A run that fails before its ledger
-    write leaves an unreferenced folder and its files are loaded again by the next run.
+    (file_name, run_id) for committed files.  A run writes its data first and then its ledger
+    rows, as one file that is there whole or not at all; readers only see a file's rows from the
+    run that the ledger names.  A run that fails before its ledger write leaves an unreferenced
+    folder and its files are loaded again by the next run.
     """
 
     def __init__(self, spark: SparkSession, target: str):
@@ -132,24 +133,15 @@ class IncrementalLoader:
         self.ledger_path = f"{self.target}/ledger"
 
     def _ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.ledger_path)
-        except Exception:
-            return None
-
-    def committed_runs(self) -> list[str]:
-        ledger = self._ledger()
-        if ledger is None:
-            return []
-        return [r["run_id"] for r in ledger.select("run_id").distinct().collect()]
+        return read_if_present(self.spark, self.ledger_path, "file_name string, run_id string")
 
     def loaded(self) -> DataFrame:
         """The committed rows: file_name, line_number, id and the 15 purchase columns."""
-        runs = self.committed_runs()
-        if not runs:
+        ledger = self._ledger()
+        if ledger is None:
             return self.spark.createDataFrame([], _loaded_schema())
-        data = self.spark.read.option("basePath", self.data_path).parquet(self.data_path)
-        return data.where(F.col("run_id").isin(*runs)).drop("run_id")
+        data = self.spark.read.schema(f"{_loaded_schema()}, run_id string").parquet(self.data_path)
+        return data.join(ledger.distinct(), ["file_name", "run_id"], "left_semi").drop("run_id")
 
     def run(self, feed: DataFrame) -> bool:
         """Import the feed's files that no committed run has loaded; False when none are new."""
@@ -164,7 +156,7 @@ class IncrementalLoader:
         run_id = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
         rows = parse_feed(fresh).withColumn("id", F.col("id") + F.lit(int(base)))
         rows.withColumn("run_id", F.lit(run_id)).write.mode("append").partitionBy("run_id").parquet(self.data_path)
-        files.withColumn("run_id", F.lit(run_id)).write.mode("append").parquet(self.ledger_path)
+        files.withColumn("run_id", F.lit(run_id)).coalesce(1).write.mode("append").parquet(self.ledger_path)
         return True
 
 

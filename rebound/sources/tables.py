@@ -5,6 +5,7 @@ Readers return lazy DataFrames; Catalyst prunes columns and pushes filters into
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from rebound.schema import PURCHASE_SCHEMA
@@ -38,3 +39,13 @@ def read_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_kpi_targets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "kpi_targets")
+
+
+def read_if_present(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A Parquet folder, or None if nothing has been written there; any other failure is raised."""
+    try:
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise

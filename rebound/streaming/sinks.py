@@ -11,6 +11,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+
+from rebound.sources.tables import read_if_present
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -47,10 +49,7 @@ def start(
 
 
 def read_all_batches(spark: SparkSession, output: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(output)
-    except Exception:
-        return None
+    return read_if_present(spark, output)
 
 
 def read_latest_snapshot(spark: SparkSession, output: str) -> DataFrame | None:
