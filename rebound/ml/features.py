@@ -13,7 +13,7 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebound.functions import clip
@@ -186,12 +186,13 @@ def feature_names(fitted_stages) -> list[str]:
     return names + list(NUMERIC_FEATURES)
 
 
-def impute_features(batch: DataFrame) -> DataFrame:
+def impute_features(batch: DataFrame, *carried: Column) -> DataFrame:
     """Fill missing model inputs: 'Unknown' for categoricals, the batch's exact median for
-    numerics (a column without values stays NULL).  Numerics come back as doubles."""
+    numerics (a column without values stays NULL).  Numerics come back as doubles, and
+    ``carried`` columns as they are."""
     medians = {r["column_name"]: r["median"] for r in exact_medians(batch, NUMERIC_FEATURES).collect()}
     filled = [F.coalesce(F.col(c), F.lit("Unknown")).alias(c) for c in CATEGORICAL_FEATURES]
     filled += [
         F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)).cast("double")).alias(c) for c in NUMERIC_FEATURES
     ]
-    return batch.select("id", *filled)
+    return batch.select("id", *carried, *filled)

@@ -143,14 +143,14 @@ METRIC_COLUMNS = ["accuracy", "precision", "recall", "f1", "roc_auc", "tn", "fp"
 
 
 def score(model: PipelineModel, batch: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """(id, risk_score, predicted_return) for every row of ``batch``.
+    """Every row of ``batch`` with ``risk_score`` and ``predicted_return`` added.
 
     Inputs are filled as :func:`features.impute_features` does over the same batch; the
     rows' own values are not changed in the output.
     """
-    filled = feats.impute_features(batch)
+    filled = feats.impute_features(batch, F.struct("*").alias("_row"))
     scored = return_probability(model.transform(filled))
-    return scored.select("id", "risk_score", predicted_flag(F.col("risk_score"), threshold).alias("predicted_return"))
+    return scored.select("_row.*", "risk_score", predicted_flag(F.col("risk_score"), threshold).alias("predicted_return"))
 
 
 def feature_importance(model: PipelineModel, names: list[str], top_n: int = 15) -> DataFrame:
@@ -173,5 +173,7 @@ def save(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
-def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load(path: str, session: SparkSession | None = None) -> PipelineModel:
+    """Load a saved model, into another session than the active one if given."""
+    reader = PipelineModel.read()
+    return (reader.session(session) if session else reader).load(path)

@@ -14,9 +14,6 @@ from rebound.schema import LABEL, NUMERIC_FEATURES
 from rebound.sources.tables import read_purchases
 
 SEED = 42
-# Above this many points the experiment reports the sampled silhouette: the exact one needs
-# every pairwise distance.
-EXACT_SILHOUETTE_POINTS = 200_000
 # Depth limit used by the forest jobs: Spark trees are capped at depth 30, and 300 trees at
 # that depth are slow to fit on a single machine; 12 keeps the documented model shape.
 FOREST_DEPTH = 12
@@ -75,6 +72,11 @@ def current_model(spark: SparkSession, tables_dir: str):
 
 def score_risk(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score every purchase row with the saved model; fails when none is saved."""
+    return scored_purchases(spark, tables_dir).select("id", "risk_score", "predicted_return")
+
+
+def scored_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The purchase rows with their scores by the saved model; fails when none is saved."""
     return risk_model.score(current_model(spark, tables_dir), read_purchases(spark, tables_dir))
 
 
@@ -91,7 +93,7 @@ def model_persistence(spark: SparkSession, tables_dir: str) -> DataFrame:
     risk_model.save(trained.model, folder)
     risk_model.save(trained.model, folder)
     fresh = spark.newSession()
-    reloaded = risk_model.load(folder)
+    reloaded = risk_model.load(folder, fresh)
     before = risk_model.score(trained.model, purchases).select("id", F.col("risk_score").alias("score_before"))
     after = risk_model.score(reloaded, read_purchases(fresh, tables_dir)).select("id", F.col("risk_score").alias("score_after"))
     return before.join(after, "id")
@@ -127,11 +129,8 @@ def experiment_document(purchases: DataFrame) -> DataFrame:
     clusters = segments.kmeans_segments(rows, seed=SEED)
     profiles = segments.segment_profiles(rows.join(clusters, "id"))
     points = segments.standardised_points(rows).join(clusters, "id").checkpoint(eager=True)
-    exact = points.count() <= EXACT_SILHOUETTE_POINTS
-    if exact:
-        sil = segments.silhouette(points).first()["silhouette"]
-    else:
-        sil = round(segments.approx_silhouette(points).first()["silhouette"], 4)
+    # Sampled at any size: the exact silhouette needs every pairwise distance.
+    sil = round(segments.approx_silhouette(points).first()["silhouette"], 4)
     dataset = split.agg(
         F.count(F.lit(1)).alias("rows"),
         F.bround(F.avg(LABEL), 4).alias("return_rate"),
@@ -149,7 +148,7 @@ def experiment_document(purchases: DataFrame) -> DataFrame:
         F.struct(
             F.lit(4).alias("cluster_count"),
             F.lit(sil).alias("silhouette_score"),
-            F.lit("exact" if exact else "sampled").alias("silhouette_method"),
+            F.lit("sampled").alias("silhouette_method"),
             F.map_from_entries(F.collect_list(F.struct(F.col("cluster").cast("string"), profile))).alias("profiles"),
         ).alias("clustering")
     )
@@ -171,10 +170,7 @@ def train_and_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save the model, score every row, rank the 20 riskiest products with
     their top reason and relative tier."""
     train_risk_model(spark, tables_dir).collect()
-    purchases = read_purchases(spark, tables_dir)
-    scores = score_risk(spark, tables_dir)
-    scored = purchases.join(scores.select("id", "risk_score"), "id")
-    return risk.ranked_products(scored).orderBy("rank")
+    return risk.ranked_products(scored_purchases(spark, tables_dir)).orderBy("rank")
 
 
 def approx_feature_medians(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.context import run_dir
+from rebound.functions import rounded_quotient
 from rebound.operators import filters, policy, risk, statistics
 from rebound.operators.filters import PurchaseFilter
 from rebound.plans.dashboard import EXAMPLE_FILTER_ID, EXAMPLE_TARGET_SET
@@ -63,13 +64,11 @@ def summary_report(purchases: DataFrame, kpi_targets: DataFrame, filter_text: st
     top_reason = reasons.agg(F.min_by(F.col("item"), F.struct(-F.col("records"), F.col("item")))).scalar()
     whole = agg.where(F.col("section") == "all")
 
-    def exact(total: str, count: str) -> Column:
-        return F.try_divide(F.col(total), F.col(count).cast("decimal(20,0)"))
-
+    return_pct = F.coalesce(rounded_quotient(F.col("returned") * 100, "records", 1), F.lit(0.0))
     cards = whole.select(
-        F.bround(rate * 100, 1).alias("return_pct"),
-        F.bround(F.coalesce(F.try_divide((F.col("records") - F.col("returned")).cast("double"), F.col("records").cast("double")), F.lit(0.0)) * 100, 1).alias("kept_pct"),
-        F.coalesce(F.bround(exact("rating_sum", "rating_n"), 1).cast("double"), F.lit(0.0)).alias("avg_rating"),
+        return_pct.alias("return_pct"),
+        F.coalesce(rounded_quotient((F.col("records") - F.col("returned")) * 100, "records", 1), F.lit(0.0)).alias("kept_pct"),
+        F.coalesce(rounded_quotient("rating_sum", "rating_n", 1), F.lit(0.0)).alias("avg_rating"),
         F.col("records"),
     )
     status = kpi_status(cards, kpi_targets)
@@ -77,10 +76,10 @@ def summary_report(purchases: DataFrame, kpi_targets: DataFrame, filter_text: st
         _items(whole, "statistics", 1, F.lit(0), F.lit(None), [
             ("total_records", F.col("records")),
             ("returned_records", F.col("returned")),
-            ("return_rate_pct", _fmt(rate * 100, 1)),
+            ("return_rate_pct", _fmt(return_pct, 1)),
             ("avg_markdown_pct", _fmt(F.col("md_mean"), 2)),
-            ("avg_rating", _fmt(exact("rating_sum", "rating_n"), 1)),
-            ("avg_price", _fmt(exact("price_sum", "price_n"), 2)),
+            ("avg_rating", _fmt(rounded_quotient("rating_sum", "rating_n", 1), 1)),
+            ("avg_price", _fmt(rounded_quotient("price_sum", "price_n", 2), 2)),
             ("top_reason", F.coalesce(top_reason, F.lit("N/A"))),
         ]),
         _items(status, "kpi", 2, F.lit(0), F.col("kpi"), [
@@ -90,12 +89,12 @@ def summary_report(purchases: DataFrame, kpi_targets: DataFrame, filter_text: st
     for i, field in enumerate(PANEL_FIELDS):
         sections.append(
             _items(agg.where(F.col("section") == field), f"rate_by_{field}", 3 + i, -rate, F.col("item"),
-                   [("return_rate_pct", _fmt(rate * 100, 1)), ("records", F.col("records"))])
+                   [("return_rate_pct", _fmt(return_pct, 1)), ("records", F.col("records"))])
         )
     sections.append(_items(reasons, "return_reasons", 7, -F.col("records"), F.col("item"), [("count", F.col("records"))]))
     sections.append(
         _items(agg.where(F.col("section") == "month"), "monthly_trend", 8, F.lit(0), F.col("item"),
-               [("return_rate_pct", _fmt(rate * 100, 1)), ("records", F.col("records"))])
+               [("return_rate_pct", _fmt(return_pct, 1)), ("records", F.col("records"))])
     )
     items = reduce(DataFrame.unionByName, sections)
     positioned = row_positions(items, ["section_order", "sort_key", "item"], "global_position")
@@ -145,8 +144,7 @@ def report_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     purchases = read_purchases(spark, tables_dir)
     if model_registry(spark, tables_dir).current() is None:
         models.train_risk_model(spark, tables_dir).collect()
-    scores = models.score_risk(spark, tables_dir)
-    scored = purchases.join(scores.select("id", "risk_score"), "id")
+    scored = models.scored_purchases(spark, tables_dir)
     scenarios = policy.valid_scenarios(read_scenarios(spark, tables_dir))[:1]
     reports = {
         "statistics": statistics.return_statistics(purchases),
