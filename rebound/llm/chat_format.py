@@ -29,18 +29,18 @@ from rebound.llm.storage import materialise, read_table
 LEARNED_ROLE = "assistant"
 PARTS = "array<struct<type:string,text:string,ref:string,size:long>>"
 FORMATTED = "conv_id long, turn long, formatted string, loss_start int, loss_end int, attachments array<struct<type:string,ref:string,tokens:long>>"
-CONTROL = re.compile(r"(\\*)(?=</?(?:turn|image|audio|document)\b)")
-ESCAPED = re.compile(r"\\(\\*)(?=</?(?:turn|image|audio|document)\b)")
+CONTROL = re.compile(r"(\\*)<(?=/?(?:turn|image|audio|document)\b)")
+ESCAPED = re.compile(r"\\(\\*)<(?=/?(?:turn|image|audio|document)\b)")
 TURN = re.compile(r'<turn role="([^"]*)">\n(.*)\n</turn>\n', re.DOTALL)
 
 
 def escape(text: str) -> str:
     """Put a backslash before each control string and the backslashes in front of it."""
-    return CONTROL.sub(lambda m: m[1] + "\\", text) if "<" in text else text
+    return CONTROL.sub(r"\\\1<", text) if "<" in text else text
 
 
 def unescape(text: str) -> str:
-    return ESCAPED.sub(r"\1", text) if "<" in text else text
+    return ESCAPED.sub(r"\1<", text) if "<" in text else text
 
 
 class PartVisitor:
