@@ -2,8 +2,8 @@
 
 Each round re-hangs every node's neighbours on the smallest node it knows, first the larger
 neighbours and then the smaller ones, so that a component collapses to a star around its smallest
-node in about log(n) rounds.  Minima are aggregated before rows are joined back, so a node with
-millions of links is pre-combined on the map side and its rows can be split over tasks.
+node in about log(n) rounds.  Minima are aggregated and stored before rows are joined back, so a
+node with millions of links is pre-combined on the map side and its rows can be split over tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ def _hang_larger(links: DataFrame) -> DataFrame:
     both = links.unionByName(links.select(F.col("low").alias("high"), F.col("high").alias("low")))
     around = both.select(F.col("high").alias("node"), F.col("low").alias("next"))
     smallest = around.groupBy("node").agg(F.least(F.min("next"), F.col("node")).alias("smallest"))
+    smallest = materialise(smallest, "component-minima")
     return (
         around.where("next > node")
         .join(smallest, "node")
@@ -29,7 +30,7 @@ def _hang_larger(links: DataFrame) -> DataFrame:
 
 def _hang_smaller(links: DataFrame) -> DataFrame:
     """Link every smaller neighbour of a node, and the node, to the smallest of them."""
-    smallest = links.groupBy("high").agg(F.min("low").alias("smallest"))
+    smallest = materialise(links.groupBy("high").agg(F.min("low").alias("smallest")), "component-minima")
     moved = links.join(smallest, "high").where("low > smallest").select(F.col("low").alias("high"), F.col("smallest").alias("low"))
     return moved.unionByName(smallest.select("high", F.col("smallest").alias("low"))).distinct()
 

@@ -97,9 +97,12 @@ def _profiles(docs: DataFrame, half: int) -> DataFrame:
 
 
 def _recurring(windows: DataFrame) -> DataFrame:
-    """``hash`` of windows in several documents, and ``first``, the smallest id among those."""
+    """``hash`` of windows in several documents, and the smallest id among those.
+
+    Stored, so that a join with it can split the rows of a passage that most documents share.
+    """
     ids = windows.groupBy("hash").agg(F.min("first").alias("first_with"), F.max("first").alias("last_with"))
-    return ids.where("first_with < last_with").select("hash", "first_with")
+    return materialise(ids.where("first_with < last_with").select("hash", "first_with"), "passage-hashes")
 
 
 def _full_windows(candidates: DataFrame, half: int) -> DataFrame:

@@ -108,7 +108,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_dis
     reachable over links (null if no document of the group has an id).
     """
     rows = grouped(docs, shingle_words, max_distance)
-    first = rows.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    first = materialise(rows.groupBy("root").agg(F.min("doc_id").alias("component_id")), "near-duplicate-groups")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
     return rows.join(first, "root").select("doc_id", digits.alias("fingerprint"), "component_id")
 
