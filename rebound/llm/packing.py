@@ -9,6 +9,7 @@ the capacity, whatever the corpus holds.
 from __future__ import annotations
 
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,21 +47,38 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = END_OF_DOCU
 
 
 class _Stock:
-    """The pieces left of each length, with a search for combinations that fill a gap exactly."""
+    """The pieces left of each length, with a search for combinations that fill a gap exactly.
+
+    The lengths in stock are also the bits of one integer, and of its mirror image.  Shifted against
+    each other, the two have a common bit for each pair of lengths with a given sum.
+    """
 
     def __init__(self, counts: dict[int, int], capacity: int):
-        self.left = np.zeros(capacity + 1, dtype=np.int64)
+        self.capacity, self.left = capacity, [0] * (capacity + 1)
+        self.lengths = self.mirrored = 0
         for length, count in counts.items():
-            self.left[length] = count
+            self.take(length, -count)
+
+    def take(self, length: int, count: int = 1) -> None:
+        """Take pieces of a length out, or put them back with a negative count."""
+        had = self.left[length] > 0
+        self.left[length] -= count
+        if had != (self.left[length] > 0):
+            self.lengths ^= 1 << length
+            self.mirrored ^= 1 << (self.capacity - length)
+
+    def best_fit(self, gap: int) -> int:
+        """The longest piece in stock that fits, or 0."""
+        return max(0, (self.lengths & ((2 << gap) - 1)).bit_length() - 1)
 
     def pair(self, gap: int) -> tuple[int, int] | None:
         """Two lengths that sum to ``gap``, the most even pair first."""
-        if gap < 2:
-            return None
-        low = np.arange(gap // 2, 0, -1)
-        fits = (self.left[low] > 0) & (self.left[gap - low] > (low * 2 == gap))
-        at = int(fits.argmax())
-        return (int(gap - low[at]), int(low[at])) if fits[at] else None
+        half = gap // 2
+        lower = self.lengths & (self.mirrored >> (self.capacity - gap)) & ((2 << half) - 1)
+        if half * 2 == gap and self.left[half] == 1:
+            lower &= ~(1 << half)
+        low = lower.bit_length() - 1
+        return (gap - low, low) if low > 0 else None
 
     def complement(self, gap: int) -> tuple[int, ...] | None:
         """One, two or three lengths that sum to ``gap`` and are all in stock."""
@@ -68,19 +86,16 @@ class _Stock:
             return (gap,)
         if found := self.pair(gap):
             return found
-        for third in np.flatnonzero(self.left[: gap - 1])[::-1]:
-            self.left[third] -= 1
-            found = self.pair(gap - int(third))
-            self.left[third] += 1
+        third = self.best_fit(gap - 2) if gap > 2 else 0
+        while third:
+            self.take(third)
+            found = self.pair(gap - third)
+            self.take(third, -1)
             if found:
-                return (int(third), *found)
+                return (third, *found)
+            third = self.best_fit(third - 1)
         return None
 
-    def best_fit(self, gap: int) -> int:
-        """The longest piece in stock that fits, or 0."""
-        there = np.flatnonzero(self.left[: gap + 1])
-        return int(there[-1]) if len(there) else 0
-
 
 def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tuple[int, tuple[int, ...]]]:
     """How many sequences to fill with which lengths: ``(repeats, lengths)``.
@@ -92,19 +107,20 @@ def plan_sequences(counts: dict[int, int], capacity: int = CAPACITY) -> list[tup
     stock, plan = _Stock(counts, capacity), []
     while longest := stock.best_fit(capacity):
         chosen = [longest]
-        stock.left[longest] -= 1
+        stock.take(longest)
         gap = capacity - longest
         while gap:
             more = stock.complement(gap) or (stock.best_fit(gap),)
             if not more[0]:
                 break
             for length in more:
-                stock.left[length] -= 1
+                stock.take(length)
             chosen += more
             gap -= sum(more)
-        lengths, uses = np.unique(chosen, return_counts=True)
-        again = int((stock.left[lengths] // uses).min())
-        stock.left[lengths] -= again * uses
+        uses = Counter(chosen)
+        again = min(stock.left[length] // n for length, n in uses.items())
+        for length, n in uses.items():
+            stock.take(length, again * n)
         plan.append((1 + again, tuple(chosen)))
     return plan
 
