@@ -18,6 +18,9 @@ import numpy as np
 PIECES = re.compile(r"[ \n]*[A-Za-zß-öø-ÿ]+(?=[ \n.,]|\Z)|[ \n]*[^ \n]+|[ \n]+")
 #: White space and format characters other than these two could tie pieces together.
 UNUSUAL = re.compile(r"[^\S \n]|[\x1c-\x1f\u200b-\u200f\u2028-\u202f\u2060-\u206f\ufeff]")
+#: A word of these letters behind at most one space is one piece to the model, letter by letter.
+LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+PLAIN_WORD = re.compile(f" ?[{LETTERS}]+")
 REMEMBERED = 900_000
 LONGEST_REMEMBERED = 48
 
@@ -30,13 +33,25 @@ class Encoder(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        self.symbols = str.maketrans({c: self.as_symbols(c) for c in " " + LETTERS})
+
+    def as_symbols(self, text: str) -> str:
+        """The text as the model sees it: normalised, and in the symbols of its vocabulary."""
+        normalizer = self.tokenizer.normalizer
+        normal = normalizer.normalize_str(text) if normalizer else text
+        return "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    def word(self, piece: str) -> bytes:
+        """The ids of a plain word, straight from the model."""
+        return np.array([t.id for t in self.model.tokenize(piece.translate(self.symbols))], dtype="<u4").tobytes()
 
     def whole(self, text: str) -> bytes:
         found = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
         return np.array(found[0].ids, dtype="<u4").tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self.whole(piece)
+        ids = self.word(piece) if PLAIN_WORD.fullmatch(piece) else self.whole(piece)
         if len(piece) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED:
                 self.clear()
