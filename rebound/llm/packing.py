@@ -14,16 +14,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebound.llm.storage import materialise, read_table
-from rebound.llm.tokens import encoder, vocabulary
+from rebound.llm.tokens import encode_batches, vocabulary
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
 SALTS = 64
 PIECE_SCHEMA = "doc_id long, piece int, start long, length int, ids_crc32 long"
+PIECE_TYPES = {"doc_id": pa.int64(), "piece": pa.int32(), "start": pa.int64(), "length": pa.int32(), "ids_crc32": pa.int64()}
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = END_OF_DOCUMENT, capacity: int = CAPACITY) -> DataFrame:
@@ -32,18 +34,18 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = END_OF_DOCU
     ``docs`` needs ``doc_id`` and ``text``; a null text is an empty one, whose only id is the end.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode_text, end = encoder(tokenizer_path).encode, np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"]):
-                ids = encode_text(text) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                    part = ids[at : at + 4 * capacity]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"]).astype({"doc_id": "Int64"})
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(cut, PIECE_SCHEMA)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        end = np.array([end_id], dtype="<u4")
+        for batch, encoded in encode_batches(batches, tokenizer_path):
+            pieces = []
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoded):
+                ids = np.concatenate([ids, end])
+                for piece, at in enumerate(range(0, len(ids), capacity)):
+                    part = ids[at : at + capacity]
+                    pieces.append((doc_id, piece, at, len(part), zlib.crc32(part)))
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*pieces), PIECE_TYPES.values())], list(PIECE_TYPES))
+
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(cut, PIECE_SCHEMA)
 
 
 class _Stock:

@@ -11,20 +11,19 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebound.context import run_dir
 from rebound.llm.storage import read_table
-from rebound.llm.tokens import encoder, vocabulary
+from rebound.llm.tokens import encode_batches, vocabulary
 
 END_OF_DOCUMENT = 0
 STRIPE_BYTES = 64 << 20
 INDEX_ROWS = 1000
 SCHEMA = "doc_id long, part int, part_start long, ids array<int>"
-DOCS_PER_BATCH = 200
 
 
 def write_token_files(
@@ -37,22 +36,24 @@ def write_token_files(
     before the document within its part.  Ids above 2**31 would be stored as negative integers.
     """
 
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part, start, encode_text = TaskContext.get().partitionId(), 0, encoder(tokenizer_path).encode
-        end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
-            for first in range(0, len(batch), DOCS_PER_BATCH):
-                rows = batch.iloc[first : first + DOCS_PER_BATCH]
-                ids = [np.frombuffer(encode_text(t) + end, dtype="<i4") for t in rows["text"]]
-                ends = start + np.cumsum([len(x) for x in ids])
-                starts = np.concatenate([[start], ends[:-1]])
-                start = int(ends[-1])
-                yield pd.DataFrame({"doc_id": rows["doc_id"].astype("Int64"), "part": part, "part_start": starts, "ids": ids})
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, start, end = TaskContext.get().partitionId(), 0, np.array([end_id], dtype="<u4")
+        for rows, ids in encode_batches(batches, tokenizer_path):
+            ends = np.cumsum([0, *(len(x) + 1 for x in ids)])
+            closed = np.concatenate([x for document in ids for x in (document, end)]).view("<i4")
+            columns = {
+                "doc_id": rows["doc_id"],
+                "part": pa.array(np.full(len(ids), part, dtype=np.int32)),
+                "part_start": pa.array(start + ends[:-1]),
+                "ids": pa.ListArray.from_arrays(ends.astype(np.int32), closed),
+            }
+            start += int(ends[-1])
+            yield pa.RecordBatch.from_pydict(columns)
 
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     (
-        ordered.mapInPandas(encode, SCHEMA)
+        ordered.mapInArrow(encode, SCHEMA)
         .write.option("orc.stripe.size", stripe_bytes)
         .option("orc.row.index.stride", INDEX_ROWS)
         .option("orc.bloom.filter.columns", "doc_id")
@@ -81,13 +82,14 @@ def describe_token_files(spark: SparkSession, path: str) -> DataFrame:
     ``ids_crc32`` is the checksum of those as little-endian unsigned 32-bit integers.
     """
 
-    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums = [zlib.crc32(np.asarray(ids, dtype="<i4").tobytes()) for ids in batch.pop("ids")]
-            yield batch.assign(doc_id=batch["doc_id"].astype("Int64"), ids_crc32=np.array(sums, dtype=np.int64))
+            bounds, ids = batch["ids"].offsets.to_numpy(), batch["ids"].values.to_numpy(zero_copy_only=False).astype("<i4", copy=False)
+            sums = [zlib.crc32(ids[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+            yield batch.drop_columns(["ids"]).append_column("ids_crc32", pa.array(sums, pa.int64()))
 
     rows = read_token_files(spark, path).select("doc_id", "part", "part_start", F.size("ids").cast("long").alias("n_tokens"), "ids")
-    checked = rows.mapInPandas(check, "doc_id long, part int, part_start long, n_tokens long, ids_crc32 long")
+    checked = rows.mapInArrow(check, "doc_id long, part int, part_start long, n_tokens long, ids_crc32 long")
     starts = F.broadcast(part_starts(rows))  # one row per file
     start = (F.col("part_start") + F.col("before")).alias("start")
     return checked.join(starts, "part").select("doc_id", start, "n_tokens", "ids_crc32")

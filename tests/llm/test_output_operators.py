@@ -6,20 +6,23 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from rebound.llm import chat_format, packing, page_text, token_files
 from rebound.llm.tokens import encoder, vocabulary
 
-ODD_TEXTS = ["Hello, world.  Twice  spaced\n\nlines", None, "", "a\tb\r\n c", "don't é́ <|endoftext|>x", "word " * 9000, "same", "same", "ß Σς İ 中文 😀"]
+ODD_TEXTS = ["it's (a test)... of,commas. 3.5%***x  \n ", " \n\n  indented\n    code = f(x)[1];\n", "cafe\u0301. A\x1fb\u00a0c",
+    "Hello, world.  Twice  spaced\n\nlines", None, "", "a\tb\r\n c", "don't é́ <|endoftext|>x", "word " * 9000, "same", "same", "ß Σς İ 中文 😀"]
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_pieces_give_the_tokenizers_ids(name):
     known = encoder(vocabulary(name))
-    for text in ODD_TEXTS:
-        expected = known.tokenizer.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(known.encode(text), "<u4").tolist() == expected
+    expected = [known.tokenizer.encode(text or "", add_special_tokens=False).ids for text in ODD_TEXTS]
+    for _ in range(2):  # learning the words, then remembering them
+        assert [ids.tolist() for ids in known.encode(pa.array(ODD_TEXTS))] == expected
+    assert known.encode(pa.array([], pa.string())) == [] and known.encode(pa.array([None, ""]))[1].tolist() == []
 
 
 def test_token_files_round_trip(spark, tmp_path):
