@@ -173,3 +173,18 @@ def test_contamination_with_changed_values(spark):
     assert [r["doc_id"] for r in decontamination.find_contamination(mixed, benchmark).collect()] == [0]
     assert [r["doc_id"] for r in decontamination.drop_contaminated(mixed, benchmark).collect()] == [1]
     assert decontamination.drop_contaminated(mixed, benchmark.limit(0)).count() == 2
+
+
+def test_contamination_with_questions_that_have_no_template(spark):
+    questions = [
+        "WHICH PLANET OF THE SOLAR SYSTEM HAS THE MOST MOONS?", "What Is The Longest River In South America Today?",
+        "12 17 22 27 32 37 42", "What is photosynthesis?", "植物はどのようにして光から養分を作りますか。", "光合作用是什么？",
+        "เมืองหลวงของประเทศไทยคือเมืองอะไร", "Why?",
+    ]
+    texts = [f"some words before {q} and others after it" for q in questions[:4]]
+    texts += [f"前の文です。{questions[4]}次の文です。", f"请问，{questions[5]}谢谢你。", f"คำถาม{questions[6]}ครับ", "Nobody knows why they left."]
+    texts += ["Which river has the most moons in the system?", "光は植物に養分を作ります。", "What is it? Photosynthesis.", "Why?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
+    found = decontamination.find_contamination(docs, benchmark).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["share"], r["changed"]) for r in found) == [(i, i, 1.0, 0) for i in range(7)] + [(11, 7, 1.0, 0)]
