@@ -7,7 +7,7 @@ value of the question stands for one value of the document throughout.
 
 The same table holds the windows of the words themselves, in lower case.  A document that has at
 least 0.8 of those holds the question as it is, also where capitals or numbers leave too few literal
-words for a template.  In scripts written without spaces every character counts as a word.
+words for a template; with more than 0.8 it does so whatever its values stand for.  In scripts written without spaces every character counts as a word.
 
 The benchmark is processed in blocks of a fixed size, each of which every document is compared with.
 """
@@ -201,11 +201,12 @@ class QuestionIndex:
             width = 2 * len(self.words[item][0])
             exact, hits = densest(exact, width), densest(hits, width)
         share = len({of for of, _ in hits}) / max(1, int(literal.sum()))
-        if share >= SHARE:
-            changed = self._consistent(item, hits, words)
-            return None if changed is None else {"item_id": self.names[item], "share": share, "changed": changed}
-        share = len({of for of, _ in exact}) / len(literal)
-        return {"item_id": self.names[item], "share": share, "changed": self._changed(item, exact, words)} if share >= SHARE else None
+        if share >= SHARE and (changed := self._consistent(item, hits, words)) is not None:
+            return {"item_id": self.names[item], "share": share, "changed": changed}
+        same = len({of for of, _ in exact}) / len(literal)
+        if same > SHARE or same == SHARE and share < SHARE:  # at the limit, contradicting values decide
+            return {"item_id": self.names[item], "share": same, "changed": self._changed(item, exact, words)}
+        return None
 
     def matches(self, texts: list[str | None]) -> list[list[dict]]:
         """For each text, the questions it holds."""

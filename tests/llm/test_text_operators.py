@@ -188,3 +188,16 @@ def test_contamination_with_questions_that_have_no_template(spark):
     benchmark = spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")
     found = decontamination.find_contamination(docs, benchmark).collect()
     assert sorted((r["doc_id"], r["item_id"], r["share"], r["changed"]) for r in found) == [(i, i, 1.0, 0) for i in range(7)] + [(11, 7, 1.0, 0)]
+
+
+def test_contamination_with_one_of_several_places_changed(spark):
+    question = (
+        "Maria keeps her savings in a bank that pays interest once a year and she wants to know how long it takes until the sum has "
+        "grown to twice its size if Maria never takes any money out and the bank doesn't change the rate while her brother spends "
+        "everything that he earns on old cars and later asks Maria for help with the bills"
+    )
+    texts = [question.replace("asks Maria", "asks Julia"), question.replace("Maria", "Julia"), question.replace("Maria", "Julia", 2).replace("a", "o")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, question)], "item_id long, text string")
+    found = {r["doc_id"]: (r["share"] >= 0.8, r["changed"]) for r in decontamination.find_contamination(docs, benchmark).collect()}
+    assert found == {0: (True, 1), 1: (True, 1)}
