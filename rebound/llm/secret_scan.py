@@ -2,7 +2,7 @@
 
 Three patterns find assigned credentials, cloud access keys and long hexadecimal strings.  Beside
 them, every long unbroken string goes through a battery of randomness tests for the encoding it
-seems to have (hexadecimal, base 32 or base 64):
+seems to have (hexadecimal, base 32, base 36 or base 64):
 
 * chi-squared uniformity of the symbols over the encoding's alphabet,
 * the number of runs above and below the middle of the alphabet,
@@ -38,6 +38,9 @@ ENCODINGS = (
     ("^[0-9a-f]+$", "0123456789abcdef"),
     ("^[0-9A-F]+$", "0123456789ABCDEF"),
     ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"),
+    ("^[a-z2-7]+$", "abcdefghijklmnopqrstuvwxyz234567"),
+    ("^[A-Z0-9]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"),
+    ("^[a-z0-9]+$", "abcdefghijklmnopqrstuvwxyz0123456789"),
     ("", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"),
 )
 #: How often neighbouring characters of words and identifiers differ in class, generously.
@@ -94,16 +97,21 @@ def _looks_random(value: Column, alphabet: str) -> Column:
     return _let(F.transform(symbols, lambda c: F.position(c, F.lit(alphabet)).cast("double")), judge)
 
 
+def passes_battery(value: Column) -> Column:
+    """Whether a string looks random in the first encoding that fits it."""
+    passes = F.lit(None).cast("boolean")
+    for pattern, alphabet in reversed(ENCODINGS):
+        passes = F.when(value.rlike(pattern), _looks_random(value, alphabet)).otherwise(passes)
+    return passes
+
+
 def _random_step(value: Column) -> Column:
     """How unlikely a random-looking string is in language, in steps; null if it fails the battery."""
     n = F.char_length(value).cast("double") - 1
     changes = F.char_length(F.regexp_replace(value, "[a-z]+|[A-Z]+|[0-9]+|[+/_-]+", "x")) - 1
     surprise = (changes - CLASS_CHANGES * n) / F.sqrt(CLASS_CHANGES * (1 - CLASS_CHANGES) * n)
     step = F.floor(-F.log10(_upper_tail(surprise)) * STEPS).cast("int")
-    passes = F.lit(None).cast("boolean")
-    for pattern, alphabet in reversed(ENCODINGS):
-        passes = F.when(value.rlike(pattern), _looks_random(value, alphabet)).otherwise(passes)
-    return F.when(surprise > 2, F.when(passes, step))
+    return F.when(surprise > 2, F.when(passes_battery(value), step))
 
 
 def _spans(text: Column, pattern: str, kind: int, step: Callable[[Column], Column]) -> Column:

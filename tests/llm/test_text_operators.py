@@ -121,6 +121,20 @@ def test_secrets_are_found_and_redacted(spark):
     assert [clean[i]["text"] for i in range(4, 9)] == texts[4:]
 
 
+def test_random_keys_of_every_encoding_and_length(spark):
+    # Made-up random keys; none is a real credential.
+    rng = random.Random(11)
+    alphabets = [alphabet for _, alphabet in secret_scan.ENCODINGS]
+    keys = [(i, n, "".join(rng.choices(a, k=n))) for i, a in enumerate(alphabets) for n in (20, 32, 64, 96, 128, 256) for _ in range(100)]
+    rows = spark.createDataFrame(keys, "encoding int, length int, key string")
+    passed = rows.groupBy("encoding", "length").agg(F.avg(secret_scan.passes_battery(F.col("key")).cast("int")).alias("share")).collect()
+    assert len(passed) == 6 * len(alphabets)
+    assert {(r["encoding"], r["length"]): r["share"] for r in passed if r["share"] < 0.95} == {}
+    long = [(i, f"see {key} there") for i, (_, n, key) in enumerate(keys) if n >= 64]
+    clean = secret_scan.redact_secrets(spark.createDataFrame(long, "doc_id long, text string"))
+    assert clean.where("text = 'see [SECRET] there'").count() >= 0.95 * len(long)
+
+
 def test_sketches_estimate_likeness(spark):
     words = [f"w{i}" for i in range(3000)]
     pairs = [(words, words), (words, words[:2000]), (words[:1500], words[1500:]), ([], []), (["a"], []), (["A", "b"], ["a", "c"])]
