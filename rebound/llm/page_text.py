@@ -47,31 +47,77 @@ FURNITURE_NAMES = frozenset(
     "comment comments respond replies disqus share sharing social related recommended widget toolbar pagination pager login "
     "search complementary contentinfo".split()
 )
+#: What a furniture name is combined with, as in "related-posts" and "site-footer".  Other compounds say
+#: something about the element, as "has-sidebar" does.
+FURNITURE_ENDS = frozenset(
+    "area bar block box button buttons container content form icons inner items links list menu overlay panel posts section slot "
+    "text unit widget wrap wrapper".split()
+)
+FURNITURE_STARTS = frozenset("article blog cookie entry global main mobile page post primary secondary site social top user web".split())
+#: Names that mean a title inside an article.
+TITLE_NAMES = frozenset("header masthead banner".split())
 #: Hosts whose templates are sent to every task; beyond that, pages are joined with them.
 MOST_SENT = 100_000
 MENU_SHARE = 0.5
 MAIN_SHARE = 0.9
 
 
+def names_furniture(name: str, in_article: bool) -> bool:
+    """Whether a class, id or role is one of page furniture."""
+    first, _, last = name.replace("_", "-").strip("-").partition("-")
+    if not last:
+        found = first
+    elif first in FURNITURE_NAMES and (last in FURNITURE_ENDS or last in FURNITURE_NAMES):
+        found = first
+    elif first in FURNITURE_STARTS:
+        found = last
+    else:
+        return False
+    return found in FURNITURE_NAMES and not (in_article and found in TITLE_NAMES)
+
+
 class _Element:
-    __slots__ = ("tag", "path", "furniture", "link")
+    __slots__ = ("tag", "path", "parent", "furniture", "link", "article", "size")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         found = " ".join(a or b or c for a, b, c in NAMES.findall(attributes)).lower() if attributes else ""
-        in_article = parent is not None and ("/article" in parent.path or "/main" in parent.path)
-        named = any(n in FURNITURE_NAMES for n in re.split(r"[\s_-]+", found)) if found else False
-        self.tag = tag
+        self.tag, self.parent, self.size = tag, parent, 0
+        #: The outermost article or main element around this one.
+        self.article = parent.article if parent and parent.article else self if tag in ("article", "main") else None
+        in_article = self.article is not None
+        named = any(names_furniture(n, in_article) for n in found.split()) if found else False
         structural = tag in BLOCKS
         label = f"/{tag}" + "".join(f".{n}" for n in sorted(set(found.split())) if not re.search(r"\d", n)) if structural else ""
         self.path = (parent.path if parent else "") + label
-        own = (tag in FURNITURE_TAGS or named or tag == "header" and not in_article) and tag not in ("html", "body", "article", "main")
-        self.furniture = own or parent is not None and parent.furniture
+        self.furniture = (tag in FURNITURE_TAGS or named or tag == "header" and not in_article) and tag not in ("html", "body", "article", "main")
         self.link = tag == "a" or parent is not None and parent.link
 
 
-def read_page(page: str) -> Iterator[tuple[str, _Element, str]]:
+def read_page(page: str) -> list[tuple[str, _Element, str]]:
     """``open`` and ``close`` of elements and ``text`` in page order, with the element they are in.
 
+    What contains the page's article is no furniture, whatever its name.  Of several articles, as
+    teasers are, that is the one with most text.
+    """
+    events, articles = [], {}
+    for event in _events(page):
+        kind, element, text = event
+        events.append(event)
+        if kind == "text" and element.article:
+            element.article.size += len(text)
+            articles[id(element.article)] = element.article
+    around = max(articles.values(), key=lambda e: e.size).parent if articles else None
+    while around:
+        around.furniture, around = False, around.parent
+    for kind, element, _ in events:
+        if kind in ("open", "void") and element.parent.furniture:
+            element.furniture = True
+    return events
+
+
+def _events(page: str) -> Iterator[tuple[str, _Element, str]]:
+    """The events of a page while it is read.
+
     Unclosed elements end with the one around them; a new paragraph or list entry ends the last.
     """
     root = _Element("", "", None)
@@ -141,14 +187,14 @@ def _elements(pages: DataFrame) -> DataFrame:
 def choose_main(elements: list[tuple[str, bool, int]]) -> str | None:
     """The path of the element that holds the main text, of template elements ``(path, once, text)``.
 
-    That is the article; without one, the innermost container with nearly all text.
+    That is the article with most text; without one, the innermost container with nearly all text.
     """
     once = [p for p, single, _ in elements if single and p]
+    below = {p: sum(t for q, _, t in elements if q == p or q.startswith(p + "/")) for p in once}
     marked = [p for p in once if p.rpartition("/")[2].partition(".")[0] in ("article", "main")]
     if marked:
         articles = [p for p in marked if p.rpartition("/")[2].startswith("article")]
-        return min(articles or marked, key=lambda p: (len(p), p))
-    below = {p: sum(t for q, _, t in elements if q == p or q.startswith(p + "/")) for p in once}
+        return min(articles or marked, key=lambda p: (-below[p], len(p), p))
     whole = sum(t for _, _, t in elements)
     full = [p for p in once if p.rpartition("/")[2].partition(".")[0] in CONTAINERS and below[p] >= MAIN_SHARE * whole > 0]
     return max(full, key=lambda p: (len(p), p), default=None)
@@ -184,10 +230,11 @@ def main_text(page: str | None, main: str | None, menus: frozenset[str] = frozen
     that isn't furniture.
     """
     blocks, current = [], []
-    events = list(read_page(page or ""))
+    events = read_page(page or "")
     paths = {e.path for kind, e, _ in events if kind == "open"}
     if main not in paths:
-        main = min((p for p in paths if re.search(r"/(article|main)[^/]*$", p)), key=len, default="")
+        articles = [e for kind, e, _ in events if kind == "open" and e.article is e]
+        main = max(articles, key=lambda e: e.size).path if articles else ""
     within = main + "/"
     for kind, element, text in events + [("close", _Element("p", "", None), "")]:
         if kind == "text":

@@ -99,3 +99,15 @@ def test_main_text_of_pages(spark):
     assert text[12] == "Head 2\n\nBody text that is long enough to count."
     assert (text[30], text[31], text[33]) == ("", "", "just text") and text[32].startswith("cut")
     assert len(text) == len(pages)
+
+
+def test_furniture_names_leave_articles_whole():
+    article = '<article><header class="entry-header"><h1>Title</h1></header><p>Body text.</p><div class="related-posts">Others</div></article>'
+    around = '<div class="content has-sidebar">%s</div>', '<div class="sidebar">%s</div>', '<form id="search"><div>%s</div></form>'
+    teaser = '<aside class="related"><article><p>More</p></article></aside><div class="site-footer">Foot</div>'
+    for wrapper in around:
+        page = f"<html><body>{wrapper % article}{teaser}</body></html>"
+        elements = {e.path: e for kind, e, _ in page_text.read_page(page) if kind == "open"}
+        path = next(p for p in elements if "/article" in p)
+        assert page_text.main_text(page, path) == page_text.main_text(page, None) == "Title\n\nBody text."
+    assert page_text.main_text("<body><div class='content has-sidebar'><p>Text</p></div><div class='cookie-banner'>Yes?</div></body>", None) == "Text"
