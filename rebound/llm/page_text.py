@@ -8,8 +8,12 @@ template.  The text in its slots is what differs between pages; the main text fi
 the article, and those of menus and other furniture are left out.
 
 Vectors are compared by fingerprints that add up page by page, so a host of any size is
-pre-aggregated by many tasks.  Words are no part of the template: a site with many copies of one
-article would turn its text into template.
+pre-aggregated by many tasks.
+
+Blocks of text inside the main text belong to the template too if most articles of the host have
+them, as notices and closed comment sections.  Copies of an article count once, since a site with many
+of them would turn its text into template.  Furniture whose text differs from page to page is known by
+its tag or name only.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebound.llm.storage import materialise, read_table
@@ -59,6 +63,8 @@ TITLE_NAMES = frozenset("header masthead banner".split())
 #: Hosts whose templates are sent to every task; beyond that, pages are joined with them.
 MOST_SENT = 100_000
 MENU_SHARE = 0.5
+#: Different articles that a block of text must be in to be part of a template.
+LEAST_ARTICLES = 3
 MAIN_SHARE = 0.9
 
 
@@ -223,8 +229,8 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     return by_host.select("host", main("elements").alias("main"), menus.alias("menus"))
 
 
-def main_text(page: str | None, main: str | None, menus: frozenset[str] = frozenset()) -> str:
-    """A page's blocks of main text, joined by empty lines.
+def main_blocks(page: str | None, main: str | None, menus: frozenset[str] = frozenset()) -> list[str]:
+    """A page's blocks of main text.
 
     A page without the template's main element gives the text of its own article, or else all text
     that isn't furniture.
@@ -246,7 +252,44 @@ def main_text(page: str | None, main: str | None, menus: frozenset[str] = frozen
             if block := " ".join(entities.unescape("".join(current)).split()):
                 blocks.append(block)
             current = []
-    return "\n\n".join(blocks)
+    return blocks
+
+
+def main_text(page: str | None, main: str | None, menus: frozenset[str] = frozenset()) -> str:
+    """A page's blocks of main text, joined by empty lines."""
+    return "\n\n".join(main_blocks(page, main, menus))
+
+
+def _without_repeated(keys: Column) -> Column:
+    return F.filter(keys, lambda k: ~F.array_contains("repeated", k["key"]))
+
+
+def repeated_blocks(articles: DataFrame, few_hosts: bool) -> DataFrame:
+    """``host`` and ``repeated``: hashes of the blocks that at least half of its different articles have.
+
+    ``articles`` needs ``host`` and ``blocks``.  Blocks on half of the pages are candidates.  Articles
+    are different if their other blocks are; where those are less than half of the text, the page is
+    taken for a copy with changes and tells nothing about the template.
+    """
+    sent = F.broadcast if few_hosts else lambda hosts: hosts
+    keys = F.transform("blocks", lambda b: F.struct(F.xxhash64(b).alias("key"), F.char_length(b).alias("size")))
+    pages = articles.where(F.size("blocks") > 0).select("host", keys.alias("keys"))
+    on_pages = pages.select("host", F.explode(F.array_distinct("keys.key")).alias("key")).groupBy("host", "key").count()
+    size = pages.groupBy("host").agg(F.count("*").alias("pages"))
+    often = on_pages.where(F.col("count") >= LEAST_ARTICLES).join(sent(size), "host").where("2 * count >= pages")
+    candidates = often.groupBy("host").agg(F.collect_list("key").alias("repeated"))
+
+    length = lambda found: F.aggregate(found, F.lit(0).cast("long"), lambda n, k: n + k["size"])
+    split = pages.join(sent(candidates), "host").withColumn("own", _without_repeated(F.col("keys")))
+    different = split.where(2 * length(F.col("own")) > length(F.col("keys")))
+    has = F.concat(F.array_intersect("keys.key", "repeated"), F.array(F.lit(None).cast("long")))  # null counts the articles
+    counts = different.select("host", F.xxhash64("own.key").alias("article"), F.explode(has).alias("key")).distinct()
+    counts = counts.groupBy("host", "key").agg(F.count("*").alias("articles"))
+    by_host = counts.groupBy("host").agg(
+        F.max("articles").alias("all"), F.collect_list(F.when(F.col("key").isNotNull(), F.struct("key", "articles"))).alias("found")
+    )
+    most = F.filter("found", lambda b: (b["articles"] >= LEAST_ARTICLES) & (2 * b["articles"] >= F.col("all")))
+    return by_host.select("host", F.transform(most, lambda b: b["key"]).alias("repeated")).where(F.size("repeated") > 0)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -257,15 +300,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select("page_id", "url", "html", host_of(F.col("url")).alias("host"))
     templates = materialise(deduce_templates(pages), "page-templates")
-    known = F.broadcast(templates) if templates.count() <= MOST_SENT else templates
+    few_hosts = templates.count() <= MOST_SENT
+    known = F.broadcast(templates) if few_hosts else templates
 
-    @F.pandas_udf("string")
+    @F.pandas_udf("array<string>")
     def extract(html: pd.Series, main: pd.Series, menus: pd.Series) -> pd.Series:
         rows = zip(html, main, menus)
-        return pd.Series([main_text(h, m, frozenset(() if x is None else x)) for h, m, x in rows], dtype=object)
-
-    text = extract("html", "main", "menus").alias("text")
-    found = pages.join(known, "host", "left").select("page_id", "url", text)
+        return pd.Series([main_blocks(h, m, frozenset(() if x is None else x)) for h, m, x in rows], dtype=object)
+
+    blocks = extract("html", "main", "menus").alias("blocks")
+    articles = materialise(pages.join(known, "host", "left").select("page_id", "url", "host", blocks), "page-blocks")
+    repeated = repeated_blocks(articles, few_hosts)
+    found = articles.join(F.broadcast(repeated) if few_hosts else repeated, "host", "left")
+    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("repeated", F.xxhash64(b)), F.lit(False)))
+    found = found.select("page_id", "url", F.array_join(kept, "\n\n").alias("text"))
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
 
 

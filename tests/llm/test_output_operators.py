@@ -111,3 +111,19 @@ def test_furniture_names_leave_articles_whole():
         path = next(p for p in elements if "/article" in p)
         assert page_text.main_text(page, path) == page_text.main_text(page, None) == "Title\n\nBody text."
     assert page_text.main_text("<body><div class='content has-sidebar'><p>Text</p></div><div class='cookie-banner'>Yes?</div></body>", None) == "Text"
+
+
+def test_repeated_blocks_inside_articles_are_template(spark):
+    notice = '<div class="kommentare">Kommentare sind geschlossen.</div>'
+    story = "<article><h1>Story %d</h1><p>What happened in place %d is told here at some length.</p>%s</article>"
+    pages = [(i, f"http://a.example/{i}", PAGE % (story % (i, i, notice))) for i in range(6)]
+    pages += [(10 + i, f"http://a.example/copy{i}", pages[0][2]) for i in range(4)]
+    pages += [(20 + i, f"http://b.example/{i}", PAGE % (story % (1, 1, f"<p>Copy {i}</p>"))) for i in range(8)]
+    pages += [(30 + i, f"http://b.example/other{i}", PAGE % (story % (i, i + 50, ""))) for i in range(4)]
+    found = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    text = {r["page_id"]: r["text"] for r in found.collect()}
+    told = "Story %d\n\nWhat happened in place %d is told here at some length."
+    assert [text[i] for i in range(6)] == [told % (i, i) for i in range(6)]
+    assert {text[10 + i] for i in range(4)} == {told % (0, 0)}
+    assert [text[20 + i] for i in range(8)] == [told % (1, 1) + f"\n\nCopy {i}" for i in range(8)]
+    assert text[32] == told % (2, 52)
