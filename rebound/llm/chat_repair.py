@@ -294,7 +294,8 @@ def describe_repairs(repairs: DataFrame) -> DataFrame:
                     found += [chat.result()] if chat else []
                     chat = _Summary(row.conv_id)
                 chat.add(row)
-            yield pd.DataFrame(found, columns=["conv_id", *FIGURES])
+            if found:
+                yield pd.DataFrame(found, columns=["conv_id", *FIGURES])
         if chat:
             yield pd.DataFrame([chat.result()], columns=["conv_id", *FIGURES])
 

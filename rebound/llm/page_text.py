@@ -10,10 +10,11 @@ the article, and those of menus and other furniture are left out.
 Vectors are compared by fingerprints that add up page by page, so a host of any size is
 pre-aggregated by many tasks.
 
-Blocks of text inside the main text belong to the template too if most articles of the host have
-them, as notices and closed comment sections.  Copies of an article count once, since a site with many
-of them would turn its text into template.  Furniture whose text differs from page to page is known by
-its tag or name only.
+Elements inside the main text belong to the template too, whatever their names, if most articles of the
+host have all their text, as notices and closed comment sections.  Headings and paragraphs that recur
+between text of the article's own are part of it.  Copies of an article count once, since a site with
+many of them would turn its text into template.  Furniture whose text differs from page to page is known
+by its tag or name only.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ BLOCKS = frozenset(
     "h4 h5 h6 header hr li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul caption html".split()
 )
 CONTAINERS = frozenset("article body div main section td".split())
+#: Elements that can be template as a whole inside an article.
+PARTS = frozenset("address blockquote details div dl fieldset figure footer header ol section table ul".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements and names of page furniture.
 FURNITURE_TAGS = frozenset("nav footer aside form menu dialog button select head object".split())
 FURNITURE_NAMES = frozenset(
@@ -229,13 +233,13 @@ def deduce_templates(pages: DataFrame) -> DataFrame:
     return by_host.select("host", main("elements").alias("main"), menus.alias("menus"))
 
 
-def main_blocks(page: str | None, main: str | None, menus: frozenset[str] = frozenset()) -> list[str]:
-    """A page's blocks of main text.
+def main_blocks(page: str | None, main: str | None, menus: frozenset[str] = frozenset()) -> list[tuple[str, bool, list[int]]]:
+    """A page's blocks of main text, whether they are headings, and the parts of the article they are in.
 
     A page without the template's main element gives the text of its own article, or else all text
-    that isn't furniture.
+    that isn't furniture.  Parts are numbered from the page's start.
     """
-    blocks, current = [], []
+    blocks, current, start, numbers = [], [], None, {}
     events = read_page(page or "")
     paths = {e.path for kind, e, _ in events if kind == "open"}
     if main not in paths:
@@ -245,19 +249,36 @@ def main_blocks(page: str | None, main: str | None, menus: frozenset[str] = froz
     for kind, element, text in events + [("close", _Element("p", "", None), "")]:
         if kind == "text":
             if not element.furniture and (element.path + "/").startswith(within) and element.path not in menus:
+                start = start if current else element
                 current.append(text)
         elif element.tag == "br":
             current.append(" ")
         elif element.tag in BLOCKS and current:
             if block := " ".join(entities.unescape("".join(current)).split()):
-                blocks.append(block)
-            current = []
+                around, heading = [], False
+                while start and start.path.startswith(within):
+                    heading = heading or start.tag in HEADINGS
+                    if start.tag in PARTS:
+                        around.append(numbers.setdefault(id(start), len(numbers)))
+                    start = start.parent
+                blocks.append((block, heading, around))
+            current, start = [], None
     return blocks
 
 
+def without_template(blocks: list[tuple[str, bool, list[int]]], repeated: set[str]) -> list[str]:
+    """The texts of blocks, less those parts of the article in which every block is a repeated one.
+
+    A part that is no more than a heading stays.
+    """
+    own = {part for text, _, parts in blocks if text not in repeated for part in parts}
+    more = {part for _, heading, parts in blocks if not heading for part in parts}
+    return [text for text, _, parts in blocks if not any(part in more and part not in own for part in parts)]
+
+
 def main_text(page: str | None, main: str | None, menus: frozenset[str] = frozenset()) -> str:
     """A page's blocks of main text, joined by empty lines."""
-    return "\n\n".join(main_blocks(page, main, menus))
+    return "\n\n".join(text for text, _, _ in main_blocks(page, main, menus))
 
 
 def _without_repeated(keys: Column) -> Column:
@@ -303,18 +324,22 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     few_hosts = templates.count() <= MOST_SENT
     known = F.broadcast(templates) if few_hosts else templates
 
-    @F.pandas_udf("array<string>")
+    @F.pandas_udf("array<struct<text: string, heading: boolean, parts: array<int>>>")
     def extract(html: pd.Series, main: pd.Series, menus: pd.Series) -> pd.Series:
         rows = zip(html, main, menus)
         return pd.Series([main_blocks(h, m, frozenset(() if x is None else x)) for h, m, x in rows], dtype=object)
 
+    @F.pandas_udf("string")
+    def finish(found: pd.Series, repeated: pd.Series) -> pd.Series:
+        pages = ([(b["text"], b["heading"], b["parts"]) for b in page] for page in found)
+        return pd.Series(["\n\n".join(without_template(page, set(r))) for page, r in zip(pages, repeated)], dtype=object)
+
     blocks = extract("html", "main", "menus").alias("blocks")
     articles = materialise(pages.join(known, "host", "left").select("page_id", "url", "host", blocks), "page-blocks")
-    repeated = repeated_blocks(articles, few_hosts)
+    repeated = repeated_blocks(articles.select("host", F.col("blocks.text").alias("blocks")), few_hosts)
     found = articles.join(F.broadcast(repeated) if few_hosts else repeated, "host", "left")
-    kept = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("repeated", F.xxhash64(b)), F.lit(False)))
-    found = found.select("page_id", "url", F.array_join(kept, "\n\n").alias("text"))
-    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+    on_page = F.filter("blocks.text", lambda text: F.coalesce(F.array_contains("repeated", F.xxhash64(text)), F.lit(False)))
+    return found.select("page_id", "url", finish("blocks", on_page).alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def corpus_page_text(spark: SparkSession, folder: str) -> DataFrame:

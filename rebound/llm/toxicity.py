@@ -5,8 +5,9 @@ a known proportion, the class prior.  The risk of calling clean text toxic is th
 unlabelled text less the toxic part of it, which the positive examples give.  A flexible model can
 push this estimate below zero, which no true risk can be; training then steps back instead.
 
-Training takes bounded samples, so it fits one task at any corpus size; scoring reads every whole
-text.  Features are a document's distinct words and their beginnings.
+Features are a document's distinct words and their beginnings.  Which ones count is decided by their
+frequencies in all toxic and all unlabelled text.  Only the weights are fitted on bounded samples, of
+which a task gets feature numbers and no texts, so training fits one task at any corpus size.
 """
 
 from __future__ import annotations
@@ -20,18 +21,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebound.llm.storage import read_table
+from rebound.llm.storage import materialise, read_table
 
 #: Rows a classifier is trained on, at most (in expectation; rows are drawn by hash).
 MAX_TOXIC = 3_000
 MAX_UNLABELLED = 6_000
 CLASSIFIERS = 3
 FOLDS = 5
-MAX_FEATURES = 20_000
-#: A feature must be in as many toxic examples, so that a few near-copies of one text don't make one.
-LEAST_EXAMPLES, LEAST_SHARE = 4, 0.01
+#: Size of a classifier, at most; of more features the clearest are taken.
+MAX_FEATURES = 100_000
+#: A feature must be in so many toxic examples, and more frequent there than chance gives by so many
+#: standard deviations.
+LEAST_EXAMPLES, LEAST_SURPLUS = 4, 5
 PREFIXES = (4, 5, 6)
 WORD = re.compile(r"[^\W\d_]+")
+#: Features that a task counts before it passes them on.
+COUNTED = 300_000
 
 
 def features(word: str) -> list[str]:
@@ -43,36 +48,59 @@ def words(text: str | None) -> set[str]:
     return set(WORD.findall((text or "").lower()))
 
 
-def _select(toxic: list[set[str]], unlabelled: list[set[str]]) -> list[str]:
+def feature_counts(texts: DataFrame) -> DataFrame:
+    """How many texts have each ``feature``."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter = Counter()
+        passed_on = lambda: pd.DataFrame({"feature": list(counts), "texts": list(counts.values())})
+        for batch in batches:
+            for text in batch["text"]:
+                found = words(text)
+                counts.update(found)
+                for n in PREFIXES:
+                    counts.update({word[:n] + "*" for word in found if len(word) > n})
+                if len(counts) > COUNTED:
+                    yield passed_on()
+                    counts.clear()
+        if counts:
+            yield passed_on()
+
+    return texts.select("text").mapInPandas(run, "feature string, texts long").groupBy("feature").agg(F.sum("texts").alias("texts"))
+
+
+def choose_features(toxic: DataFrame, unlabelled: DataFrame, toxic_texts: int, all_texts: int) -> list[str]:
     """Features clearly more frequent in toxic than in unlabelled text, the clearest first."""
-    in_toxic, in_rest = Counter(f for d in toxic for f in d), Counter()
-    wanted = {f for f, n in in_toxic.items() if n >= max(LEAST_EXAMPLES, LEAST_SHARE * len(toxic))}
-    for d in unlabelled:
-        in_rest.update(d & wanted)
-    clear = {}
-    for f in wanted:
-        share = (in_rest[f] + 1) / (len(unlabelled) + 2)
-        surplus = in_toxic[f] / len(toxic) - share
-        clear[f] = surplus / np.sqrt(share * (1 - share) / len(toxic))
-    return sorted((f for f, z in clear.items() if z >= 4), key=lambda f: (-clear[f], f))[:MAX_FEATURES]
-
-
-def train(toxic: list[str], unlabelled: list[str], prior: float, steps: int = 300) -> tuple[dict[str, float], float]:
-    """Weights of features, and the intercept, that minimise the non-negative risk estimate."""
-    expand = lambda text: {f for w in words(text) for f in features(w)}
-    toxic, unlabelled = [expand(t) for t in toxic], [expand(t) for t in unlabelled]
-    chosen = _select(toxic, unlabelled) if toxic and unlabelled else []
-    if not chosen:
-        return {}, float(np.log(prior / (1 - prior)))
-    number = {f: i for i, f in enumerate(chosen)}
+    often = feature_counts(toxic).where(F.col("texts") >= LEAST_EXAMPLES).withColumnRenamed("texts", "toxic")
+    both = often.join(feature_counts(unlabelled), "feature", "left")
+    share = (F.coalesce("texts", F.lit(0)) + 1) / (all_texts + 2)
+    surplus = (F.col("toxic") / toxic_texts - share) / F.sqrt(share * (1 - share) / toxic_texts)
+    clear = both.select("feature", surplus.alias("surplus")).where(F.col("surplus") >= LEAST_SURPLUS)
+    return [row["feature"] for row in clear.orderBy(F.desc("surplus"), "feature").limit(MAX_FEATURES).collect()]
+
+
+def numbered(texts: DataFrame, chosen: list[str]) -> DataFrame:
+    """The numbers of the chosen features in each text, as ``found``, in place of the text."""
+    numbers = texts.sparkSession.sparkContext.broadcast({f: i for i, f in enumerate(chosen)})  # MAX_FEATURES at most
+
+    @F.pandas_udf("array<int>")
+    def find(batch: pd.Series) -> pd.Series:
+        known = numbers.value
+        return pd.Series([sorted({known[f] for w in words(text) for f in features(w) if f in known}) for text in batch], dtype=object)
+
+    return texts.withColumn("found", find("text")).drop("text")
+
+
+def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], size: int, prior: float, steps: int = 300) -> np.ndarray:
+    """Weights of ``size`` features, then the intercept, that minimise the non-negative risk estimate."""
+    weights, moment, scale = np.zeros(size + 1), 0.0, 0.0
+    weights[-1] = np.log(prior / (1 - prior))
+    if not toxic or not unlabelled:
+        return weights
     docs = toxic + unlabelled
-    cells = [(row, number[f]) for row, d in enumerate(docs) for f in d if f in number]
-    rows, columns = np.array(cells, dtype=np.int64).reshape(-1, 2).T
+    rows, columns = np.repeat(np.arange(len(docs)), [len(d) for d in docs]), np.concatenate(docs).astype(np.int64)
     positive = np.arange(len(docs)) < len(toxic)
     of_toxic, of_rest = positive / len(toxic), ~positive / len(unlabelled)
-
-    weights, moment, scale = np.zeros(len(chosen) + 1), 0.0, 0.0
-    weights[-1] = np.log(prior / (1 - prior))
     for step in range(1, steps + 1):
         score = np.bincount(rows, weights[columns], len(docs)) + weights[-1]
         chance = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
@@ -80,10 +108,10 @@ def train(toxic: list[str], unlabelled: list[str], prior: float, steps: int = 30
         clean_risk = (of_rest - prior * of_toxic) @ loss_if_clean
         toward_clean = (of_rest - prior * of_toxic) * chance
         slope = prior * of_toxic * (chance - 1) + toward_clean if clean_risk >= 0 else -toward_clean
-        gradient = np.append(np.bincount(columns, slope[rows], len(chosen)), slope.sum()) + 1e-5 * weights
+        gradient = np.append(np.bincount(columns, slope[rows], size), slope.sum()) + 1e-5 * weights
         moment, scale = 0.9 * moment + 0.1 * gradient, 0.99 * scale + 0.01 * gradient**2
         weights -= 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-8)
-    return {f: float(w) for f, w in zip(chosen, weights)}, float(weights[-1])
+    return weights
 
 
 def held_out(doc_id: Column, folds: int = FOLDS) -> Column:
@@ -97,40 +125,45 @@ def _draw(rows: DataFrame, count: int, most: int, seed: int) -> DataFrame:
     return rows.where(share < most / count) if count > most else rows
 
 
-def fit(docs: DataFrame, labels: DataFrame) -> list[tuple[dict[str, float], float]]:
-    """Train classifiers on confirmed toxic documents and unlabelled text outside the held-out fold.
+def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
+    """Weights of features, and the intercept, learned from confirmed toxic documents and unlabelled text.
 
-    The class prior is the toxic share of all labelled documents outside that fold.  Each classifier
-    sees the toxic examples and another part of the unlabelled text.  Without any toxic label the
-    score is the same for all documents.
+    Neither comes from the held-out fold.  The class prior is the toxic share of all labelled documents
+    outside that fold.  Several classifiers see another part of the unlabelled text each; their weights
+    are averaged.  Without any toxic label the score is the same for all documents.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     toxic_rows, labelled = known.agg(F.coalesce(F.sum("toxic"), F.lit(0)), F.count("*")).first()
     prior = min(max(toxic_rows / max(labelled, 1), 0.001), 0.5)
+    nothing = {}, float(np.log(prior / (1 - prior)))
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    toxic = _draw(known.where("toxic = 1").select("doc_id").distinct(), toxic_rows, MAX_TOXIC, 1)
-    toxic = texts.join(toxic, "doc_id", "left_semi").select("text", F.lit(1).alias("toxic"), F.explode(F.sequence(F.lit(0), F.lit(CLASSIFIERS - 1))).alias("part"))
+    toxic = materialise(texts.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi"), "toxic-texts")
+    toxic_texts, all_texts = toxic.count(), texts.count()
+    chosen = choose_features(toxic, texts, toxic_texts, all_texts) if toxic_texts else []
+    if not chosen:
+        return nothing
+
+    parts = F.explode(F.sequence(F.lit(0), F.lit(CLASSIFIERS - 1)))
+    positive = numbered(_draw(toxic, toxic_texts, MAX_TOXIC, 1), chosen).select("found", F.lit(True).alias("toxic"), parts.alias("part"))
     part = F.pmod(F.xxhash64(F.lit(3), "doc_id"), F.lit(CLASSIFIERS)).cast("int")
-    rest = _draw(texts, docs.count(), MAX_UNLABELLED * CLASSIFIERS, 2).select("text", F.lit(0).alias("toxic"), part.alias("part"))
+    rest = numbered(_draw(texts, all_texts, MAX_UNLABELLED * CLASSIFIERS, 2), chosen).select("found", F.lit(False).alias("toxic"), part.alias("part"))
+    size = len(chosen)
 
     def run(sample: pd.DataFrame) -> pd.DataFrame:
-        weights, intercept = train(list(sample.text[sample.toxic == 1]), list(sample.text[sample.toxic == 0]), prior)
-        return pd.DataFrame({"features": [list(weights)], "weights": [list(weights.values())], "intercept": [intercept]})
+        weights = train(list(sample["found"][sample["toxic"]]), list(sample["found"][~sample["toxic"]]), size, prior)
+        return pd.DataFrame({"weights": [weights]})
 
-    models = toxic.unionByName(rest).groupBy("part").applyInPandas(run, "features array<string>, weights array<double>, intercept double")
-    found = [(dict(zip(m.features, m.weights)), m.intercept) for m in models.collect()]
-    return found or [({}, float(np.log(prior / (1 - prior))))]
+    models = positive.unionByName(rest).groupBy("part").applyInPandas(run, "weights array<double>").collect()
+    weights = np.mean([model["weights"] for model in models], axis=0)
+    return dict(zip(chosen, map(float, weights))), float(weights[-1])
 
 
 class _WordScores(dict):
-    """A word's weight over all its features, averaged over the classifiers."""
+    """A word's weight over all its features."""
 
-    def __init__(self, models: list[tuple[dict[str, float], float]]):
+    def __init__(self, model: tuple[dict[str, float], float]):
         super().__init__()
-        self.weights: Counter = Counter()
-        for weights, _ in models:
-            self.weights.update({f: w / len(models) for f, w in weights.items()})
-        self.intercept = sum(b for _, b in models) / len(models)
+        self.weights, self.intercept = model
 
     def __missing__(self, word: str) -> float:
         score = sum(self.weights.get(f, 0.0) for f in features(word))
@@ -143,9 +176,9 @@ class _WordScores(dict):
         return 1 / (1 + float(np.exp(-np.clip(total, -30, 30))))
 
 
-def scorer(spark: SparkSession, models: list[tuple[dict[str, float], float]]):
+def scorer(spark: SparkSession, model: tuple[dict[str, float], float]):
     """A function of a text column that gives its toxicity from 0 to 1; null counts as empty."""
-    shared = spark.sparkContext.broadcast(models)  # at most CLASSIFIERS x MAX_FEATURES weights
+    shared = spark.sparkContext.broadcast(model)  # MAX_FEATURES weights at most
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -170,7 +203,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that score below 0.5, with all their columns."""
     score = scorer(docs.sparkSession, fit(docs, labels))
-    return docs.withColumn("_toxicity", score("text")).where("_toxicity < 0.5").drop("_toxicity")
+    return docs.where(score("text") < 0.5)
 
 
 def corpus_toxicity(spark: SparkSession, folder: str) -> DataFrame:

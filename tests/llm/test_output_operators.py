@@ -127,3 +127,14 @@ def test_repeated_blocks_inside_articles_are_template(spark):
     assert {text[10 + i] for i in range(4)} == {told % (0, 0)}
     assert [text[20 + i] for i in range(8)] == [told % (1, 1) + f"\n\nCopy {i}" for i in range(8)]
     assert text[32] == told % (2, 52)
+
+
+def test_recurring_headings_stay_and_unnamed_notices_go(spark):
+    recipe = (
+        "<article><h1>Dish %d</h1><p>Dish %d has a long story, told here.</p><h2>Ingredients</h2><ul><li>%d eggs</li></ul><div><h2>Method</h2></div><p>Stir %d times.</p>"
+        "<p>Serve warm.</p><div class='xq'><p>We moved house.</p><ul><li>Write to us</li></ul></div></article>"
+    )
+    pages = [(i, f"http://a.example/{i}", PAGE % (recipe % (i, i, i, i))) for i in range(6)]
+    found = page_text.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
+    expected = "Dish {0}|Dish {0} has a long story, told here.|Ingredients|{0} eggs|Method|Stir {0} times.|Serve warm."
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: expected.format(i).replace("|", "\n\n") for i in range(6)}

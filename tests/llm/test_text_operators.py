@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import hashlib
-
 import random
+import tracemalloc
 
-
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -169,6 +169,30 @@ def test_toxicity_on_held_out_documents(spark):
     assert unlabelled.where("predicted = 1").count() == 0
 
 
+def test_training_needs_little_memory():
+    rng = np.random.default_rng(2)
+    rows = [np.unique(rng.integers(0, 20_000, 120)) for _ in range(9_000)]
+    tracemalloc.start()
+    toxicity.train(rows[:3_000], rows[3_000:], 20_000, 0.1, steps=2)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150 << 20
+
+
+def test_rare_abuse_is_learned(spark):
+    # "grumblebum" stands for abuse that only one toxic text in 200 has; all words are made up.
+    rng = random.Random(4)
+    plain = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(300)]
+    bad = lambda i: "grumblebum" if i % 400 == 0 else "vile"
+    rows = [(i, " ".join([*rng.choices(plain, k=30), *([bad(i)] if i % 2 == 0 else [])]), "x") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _toxicity string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2 == 0).cast("int").alias("toxic")).where("doc_id % 6 < 2")
+    weights, _ = toxicity.fit(docs, labels.unionByName(docs.where("doc_id % 400 = 0").select("doc_id", F.lit(1).alias("toxic"))).distinct())
+    assert weights["grumblebum"] > 0 and weights["vile"] > 0
+    kept = toxicity.drop_toxic(docs, labels)
+    assert kept.columns == docs.columns and kept.where("_toxicity = 'x'").count() == kept.count() > 1500
+
+
 def test_contamination_with_changed_values(spark):
     question = "A train leaves Boston with 120 passengers and travels 45 km before Alice boards with 3 heavy bags."
     texts = [
