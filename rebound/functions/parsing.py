@@ -26,6 +26,8 @@ NULL_TOKENS: tuple[str, ...] = (
 
 # Text values of the returned flag that mean "returned" (after trimming and lower-casing).
 RETURNED_TOKENS: tuple[str, ...] = ("1", "true", "yes")
+# Those that plainly mean "kept"; other texts count as kept too, but are suspect.
+KEPT_TOKENS: tuple[str, ...] = ("0", "false", "no")
 
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 INTEGER_PATTERN = r"^[+-]?[0-9]+$"

@@ -236,6 +236,8 @@ def policy_filter_grid(purchases: DataFrame, scenarios: list[PolicyScenario], fi
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(returned()).alias("r"))
     )
     per_filter = expand_members(grouped, fbook, FILTER_MASK, "filter_id")
+    # Many filter masks share a filter: join their rows before scenarios are listed for each.
+    per_filter = per_filter.groupBy("filter_id", *mask_names(sbook, SCENARIO_MASK)).agg(F.sum("n").alias("n"), F.sum("r").alias("r"))
     counts = affected_by_scenario(per_filter, valid, sbook, ["filter_id"])
     ids = F.array(*[F.lit(s.scenario_id) for s in valid]) if valid else F.array().cast("array<string>")
     grid = filter_sets.select(F.explode(ids).alias("scenario_id"), "filter_id")
