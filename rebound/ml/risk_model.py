@@ -98,6 +98,15 @@ def evaluate(model: PipelineModel, test: DataFrame) -> DataFrame:
     )
 
 
+def fit(train: DataFrame, estimator_factory) -> PipelineModel:
+    """Encoding and classifier, fitted on training rows with balanced class weights."""
+    weighted = feats.with_class_weights(train, WEIGHT).cache()
+    weight_sum = weighted.agg(F.sum(WEIGHT)).first()[0]
+    model = Pipeline(stages=[*feats.feature_pipeline().getStages(), estimator_factory(weight_sum)]).fit(weighted)
+    weighted.unpersist()
+    return model
+
+
 def fit_and_evaluate(
     split: DataFrame, estimator_factory, scale: bool = False
 ) -> TrainedModel:
@@ -108,11 +117,7 @@ def fit_and_evaluate(
     if scale:
         moments = feats.numeric_moments(train)
         train, test = feats.standardise(train, moments), feats.standardise(test, moments)
-    weighted = feats.with_class_weights(train, WEIGHT).cache()
-    weight_sum = weighted.agg(F.sum(WEIGHT)).first()[0]
-    pipeline = Pipeline(stages=[*feats.feature_pipeline().getStages(), estimator_factory(weight_sum)])
-    model = pipeline.fit(weighted)
-    weighted.unpersist()
+    model = fit(train, estimator_factory)
     names = feats.feature_names(model.stages)
     train_rows = split.agg(F.count_if(F.col("split") == "train")).scalar()
     test_rows = split.agg(F.count_if(F.col("split") == "test")).scalar()

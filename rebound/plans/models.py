@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from rebound.context import run_dir
 from rebound.ml import features as feats
-from rebound.ml import risk_model, segments
+from rebound.ml import risk_model, segments, validation
 from rebound.operators import quantiles, risk
 from rebound.plans.ingest import model_registry
 from rebound.schema import LABEL, NUMERIC_FEATURES
-from rebound.sources.tables import read_purchases
+from rebound.sources.feed import raw_fields, typed_rows
+from rebound.sources.tables import read_feed_lines, read_purchases
 
 SEED = 42
 # Depth limit used by the forest jobs: Spark trees are capped at depth 30, and 300 trees at
@@ -58,6 +59,23 @@ def train_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trained.metrics.select(*risk_model.METRIC_COLUMNS)
 
 
+def model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The risk model judged on each quarter of 2025, knowing only what was bought before."""
+    return validation.backtest(read_purchases(spark, tables_dir), 2025)
+
+
+def risk_error_by_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """False alarms and missed returns of the risk model per attribute value."""
+    return validation.errors_by_group(validation.cross_predictions(training_rows(spark, tables_dir)))
+
+
+def input_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the model inputs delivered in each calendar month (UTC) are from the purchase history's."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("file_modified") / 86400).cast("int"))
+    delivered = typed_rows(raw_fields(read_feed_lines(spark, tables_dir)), F.date_format(day, "yyyy-MM").alias("month"))
+    return validation.input_drift(read_purchases(spark, tables_dir), delivered)
+
+
 def train_random_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     trained = risk_model.train_random_forest(read_purchases(spark, tables_dir), max_depth=FOREST_DEPTH, seed=SEED)
     return trained.metrics.select(*risk_model.METRIC_COLUMNS)
