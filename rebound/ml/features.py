@@ -186,13 +186,22 @@ def feature_names(fitted_stages) -> list[str]:
     return names + list(NUMERIC_FEATURES)
 
 
-def impute_features(batch: DataFrame, *carried: Column) -> DataFrame:
-    """Fill missing model inputs: 'Unknown' for categoricals, the batch's exact median for
-    numerics (a column without values stays NULL).  Numerics come back as doubles, and
-    ``carried`` columns as they are."""
-    medians = {r["column_name"]: r["median"] for r in exact_medians(batch, NUMERIC_FEATURES).collect()}
+def fill_inputs(batch: DataFrame, medians: dict[str, float], *carried: Column | str) -> DataFrame:
+    """Fill missing model inputs with 'Unknown' and the given medians; ``carried`` columns stay as they are."""
     filled = [F.coalesce(F.col(c), F.lit("Unknown")).alias(c) for c in CATEGORICAL_FEATURES]
     filled += [
         F.coalesce(F.col(c).cast("double"), F.lit(medians.get(c)).cast("double")).alias(c) for c in NUMERIC_FEATURES
     ]
-    return batch.select("id", *carried, *filled)
+    return batch.select(*carried, *filled)
+
+
+def input_medians(rows: DataFrame) -> dict[str, float]:
+    """The exact median of each numeric model input."""
+    return {r["column_name"]: r["median"] for r in exact_medians(rows, NUMERIC_FEATURES).collect()}
+
+
+def impute_features(batch: DataFrame, *carried: Column) -> DataFrame:
+    """Fill missing model inputs: 'Unknown' for categoricals, the batch's exact median for
+    numerics (a column without values stays NULL).  Numerics come back as doubles, and
+    ``carried`` columns as they are."""
+    return fill_inputs(batch, input_medians(batch), "id", *carried)

@@ -3,9 +3,13 @@ calling it again with the same checkpoint continues exactly where it left off.""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rebound.functions import predicted_flag
+from rebound.ml.features import fill_inputs
+from rebound.ml.risk_model import return_probability
 from rebound.operators.statistics import finish_statistics, period_label, returned, statistics_aggregates
 from rebound.sources.feed import parse_feed
 from rebound.streaming import sinks, sources
@@ -28,6 +32,30 @@ def run_feed_ingest(
     sinks.start(stream, output, checkpoint, "append", parse).awaitTermination()
 
 
+def run_delivery_scoring(
+    spark: SparkSession,
+    landing: str,
+    checkpoint: str,
+    output: str,
+    model: PipelineModel,
+    medians: dict[str, float],
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Score delivered purchases as their files land, each line once.
+
+    ``medians`` fill missing numbers.  They come from the rows that the model was trained on, so a
+    score never depends on what else arrives.
+    """
+
+    def score(batch: DataFrame, batch_id: int) -> DataFrame:
+        filled = fill_inputs(parse_feed(batch), medians, "file_name", "line_number", "product_id")
+        scored = return_probability(model.transform(filled))
+        return scored.select("file_name", "line_number", "product_id", "risk_score", predicted_flag(F.col("risk_score"), 0.5).alias("predicted_return"))
+
+    stream = sources.landed_files(spark, landing, max_files_per_trigger)
+    sinks.start(stream, output, checkpoint, "append", score).awaitTermination()
+
+
 def ingested_rows(spark: SparkSession, output: str) -> DataFrame:
     rows = sinks.read_all_batches(spark, output)
     if rows is None:

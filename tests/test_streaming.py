@@ -7,6 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from rebound.context import run_dir
+from rebound.ml import features, risk_model
 from rebound.operators import statistics
 from rebound.sources.tables import read_purchases
 from rebound.streaming import jobs, sources
@@ -48,6 +49,23 @@ def test_file_stream_ingests_each_file_once_across_restarts(spark):
     assert len(set(ids)) == 5 and rows["P5"].id > rows["P1"].id
 
 
+def test_deliveries_are_scored_once_and_alike(spark, tiny_dir):
+    rows = features.training_rows(read_purchases(spark, tiny_dir))
+    model, medians = risk_model.fit(rows, risk_model.logistic_regression), features.input_medians(rows)
+    names, runs = sorted(FILES), []
+    for waves in ([names[:1], names[1:]], [names[::-1]]):
+        work = run_dir(spark, "test_scoring")
+        for wave in waves:
+            _deliver(f"{work}/landing", wave)
+            for _ in range(2):
+                jobs.run_delivery_scoring(spark, f"{work}/landing", f"{work}/checkpoint", f"{work}/out", model, medians)
+        runs.append(sorted(tuple(r) for r in jobs.ingested_rows(spark, f"{work}/out").collect()))
+    assert runs[0] == runs[1] and [r[2] for r in runs[0]] == ["P1", "P2", "P3", "P4", "P5"]
+    scores = {r[2]: r[3] for r in runs[0]}
+    assert scores["P3"] == scores["P4"] != scores["P1"]  # both lack every model input
+    assert all(r[4] == (r[3] >= 0.5) for r in runs[0])
+
+
 def test_reason_counts_survive_restart(spark):
     work = run_dir(spark, "test_stream_reasons")
     names = sorted(FILES)
