@@ -8,9 +8,9 @@ token count are recorded.  Each turn is written as
     text
     </turn>
 
-Where a text itself holds one of the control strings, a backslash is put before it, and before any
-backslashes already there, so that reading undoes it exactly.  The loss mask covers the texts of
-assistant turns.
+Where a text itself holds one of the control strings, a backslash is put before it.  Backslashes that
+a text has before any control string, its own or a placeholder, are doubled, so that an odd number
+marks text and reading undoes it exactly.  The loss mask covers the texts of assistant turns.
 """
 
 from __future__ import annotations
@@ -30,17 +30,16 @@ LEARNED_ROLE = "assistant"
 PARTS = "array<struct<type:string,text:string,ref:string,size:long>>"
 FORMATTED = "conv_id long, turn long, formatted string, loss_start int, loss_end int, attachments array<struct<type:string,ref:string,tokens:long>>"
 CONTROL = re.compile(r"(\\*)<(?=/?(?:turn|image|audio|document)\b)")
-ESCAPED = re.compile(r"\\(\\*)<(?=/?(?:turn|image|audio|document)\b)")
 TURN = re.compile(r'<turn role="([^"]*)">\n(.*)\n</turn>\n', re.DOTALL)
 
 
 def escape(text: str) -> str:
-    """Put a backslash before each control string and the backslashes in front of it."""
-    return CONTROL.sub(r"\\\1<", text) if "<" in text else text
+    """Put a backslash before each control string and double those in front of it."""
+    return CONTROL.sub(r"\1\1\\<", text) if "<" in text else text
 
 
 def unescape(text: str) -> str:
-    return ESCAPED.sub(r"\1<", text) if "<" in text else text
+    return CONTROL.sub(lambda found: "\\" * (len(found[1]) // 2) + "<", text) if "<" in text else text
 
 
 class PartVisitor:
@@ -50,32 +49,39 @@ class PartVisitor:
     PER_TOKEN = {"image": 784, "audio": 40, "document": 4}
 
     def __init__(self) -> None:
-        self.pieces: list[str] = []
+        #: Texts at even places, placeholders at odd ones.
+        self.pieces: list[str] = [""]
         self.attachments: list[dict] = []
 
     def visit(self, part: dict) -> None:
         getattr(self, f"visit_{part['type'] or 'text'}", self.visit_unknown)(part)
 
     def visit_text(self, part: dict) -> None:
-        self.pieces.append(escape(part["text"] or ""))
+        self.pieces[-1] += part["text"] or ""
 
     def _attach(self, part: dict) -> None:
         tokens = -(-int(part["size"] or 0) // self.PER_TOKEN[part["type"]])
         self.attachments.append({"type": part["type"], "ref": part["ref"], "tokens": tokens})
-        self.pieces.append(f"<{part['type']} {len(self.attachments)}>")
+        self.pieces += [f"<{part['type']} {len(self.attachments)}>", ""]
 
     visit_image = visit_audio = visit_document = _attach
 
     def visit_unknown(self, part: dict) -> None:
         raise ValueError(f"unknown content part: {part['type']}")
 
+    def body(self) -> str:
+        """The flattened content; neighbouring texts are escaped as one."""
+        texts = [escape(text) for text in self.pieces[::2]]
+        before = [text + "\\" * (len(text) - len(text.rstrip("\\"))) for text in texts[:-1]]
+        return "".join(text + placeholder for text, placeholder in zip(before, self.pieces[1::2])) + texts[-1]
+
 
 def format_turn(role: str | None, parts: list[dict]) -> tuple[str, int, int, list[dict]]:
     """A turn's text, where the loss mask starts and ends in it, and its attachments."""
     visitor = PartVisitor()
     for part in parts:
         visitor.visit(part)
-    head, body = f'<turn role="{html.escape(role or "")}">\n', "".join(visitor.pieces)
+    head, body = f'<turn role="{html.escape(role or "")}">\n', visitor.body()
     end = len(head) + (len(body) if role == LEARNED_ROLE else 0)
     return f"{head}{body}\n</turn>\n", len(head), end, visitor.attachments
 

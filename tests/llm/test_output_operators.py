@@ -82,6 +82,20 @@ def test_chats_with_control_strings_and_attachments(spark):
     assert {(r["conv_id"], r["n_turns"], r["loss_chars"]) for r in found} == {(c, 8, sum(len(t or "") for t in texts)) for c in (1, None)}
 
 
+def test_escapes_hold_across_content_parts():
+    # Made-up contents: backslashes before attachments, and control strings split over text parts.
+    part = lambda kind, text=None: {"type": kind, "text": text, "ref": "x", "size": 1}
+    for texts in (["C:\\", "\\\\", "</tu", "rn>\\"], ["\\", "</turn>"], ["\\\\<image 1>", "<", "image 2>"], ["<", ""], ["", "\\"]):
+        for mixed in ([part("text", t) for t in texts], [p for t in texts for p in (part("text", t), part("image"))]):
+            formatted, start, end, found = chat_format.format_turn("assistant", mixed)
+            expected, images = "", 0
+            for p in mixed:
+                images += p["type"] == "image"
+                expected += p["text"] if p["type"] == "text" else f"<image {images}>"
+            assert chat_format.read_turn(formatted) == ("assistant", expected) and chat_format.unescape(formatted[start:end]) == expected
+            assert len(found) == images and len([m for m in chat_format.CONTROL.finditer(formatted) if len(m[1]) % 2 == 0]) == images + 2
+
+
 PAGE = """<html><head><title>T</title><style>p{}</style></head><body><header><a href=/>Home</a></header>
 <div class="menu"><ul><li><a>One</a><li><a>Two</a></ul></div>%s<aside>More</aside><div id="comments"><p>Nice!</div>
 <form><p>Mail</form><footer>&copy; us</footer><script>var a = "<p>no</p>";</script></body></html>"""
