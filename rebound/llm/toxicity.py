@@ -35,6 +35,8 @@ MAX_FEATURES = 100_000
 LEAST_EXAMPLES, LEAST_SURPLUS = 4, 5
 PREFIXES = (4, 5, 6)
 WORD = re.compile(r"[^\W\d_]+")
+#: Bits of the filters that keep joins small.
+FILTER_BITS = 1 << 23
 #: Features that a task counts before it passes them on.
 COUNTED = 300_000
 
@@ -48,8 +50,8 @@ def words(text: str | None) -> set[str]:
     return set(WORD.findall((text or "").lower()))
 
 
-def feature_counts(texts: DataFrame) -> DataFrame:
-    """How many texts have each ``feature``."""
+def feature_counts(texts: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """How many texts have each ``feature``; most of those that aren't ``among`` the given ones are left out."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts: Counter = Counter()
@@ -66,13 +68,30 @@ def feature_counts(texts: DataFrame) -> DataFrame:
         if counts:
             yield passed_on()
 
-    return texts.select("text").mapInPandas(run, "feature string, texts long").groupBy("feature").agg(F.sum("texts").alias("texts"))
+    counted = texts.select("text").mapInPandas(run, "feature string, texts long")
+    if among is not None:
+        counted = likely_in(counted, among, "feature")
+    return counted.groupBy("feature").agg(F.sum("texts").alias("texts"))
+
+
+def likely_in(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` has no equal in ``known``; no match is lost.
+
+    Only a bit for each hash is sent to the tasks, so the table that is broadcast has a fixed size, and
+    an exact join afterwards has few rows to move.
+    """
+    slot = F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+    place, bit = F.floor(slot / 64).alias("place"), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+    bits = known.select(place, bit.alias("bit")).groupBy("place").agg(F.bit_or("bit").alias("bits"))
+    found = rows.withColumn("place", place).join(F.broadcast(bits), "place")
+    return found.where(F.col("bits").bitwiseAND(bit) != 0).select(*rows.columns)
 
 
 def choose_features(toxic: DataFrame, unlabelled: DataFrame, toxic_texts: int, all_texts: int) -> list[str]:
     """Features clearly more frequent in toxic than in unlabelled text, the clearest first."""
     often = feature_counts(toxic).where(F.col("texts") >= LEAST_EXAMPLES).withColumnRenamed("texts", "toxic")
-    both = often.join(feature_counts(unlabelled), "feature", "left")
+    often = materialise(often, "toxic-features")
+    both = often.join(feature_counts(unlabelled, often), "feature", "left")
     share = (F.coalesce("texts", F.lit(0)) + 1) / (all_texts + 2)
     surplus = (F.col("toxic") / toxic_texts - share) / F.sqrt(share * (1 - share) / toxic_texts)
     clear = both.select("feature", surplus.alias("surplus")).where(F.col("surplus") >= LEAST_SURPLUS)
@@ -137,7 +156,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
     prior = min(max(toxic_rows / max(labelled, 1), 0.001), 0.5)
     nothing = {}, float(np.log(prior / (1 - prior)))
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    toxic = materialise(texts.join(known.where("toxic = 1").select("doc_id"), "doc_id", "left_semi"), "toxic-texts")
+    toxic_ids = known.where("toxic = 1").select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    toxic = materialise(likely_in(texts, toxic_ids, "doc_id").join(toxic_ids, "doc_id", "left_semi"), "toxic-texts")
     toxic_texts, all_texts = toxic.count(), texts.count()
     chosen = choose_features(toxic, texts, toxic_texts, all_texts) if toxic_texts else []
     if not chosen:
