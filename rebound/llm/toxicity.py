@@ -157,7 +157,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> tuple[dict[str, float], float]:
     nothing = {}, float(np.log(prior / (1 - prior)))
     texts = docs.select("doc_id", "text").where(F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
     toxic_ids = known.where("toxic = 1").select(F.col("doc_id").cast(docs.schema["doc_id"].dataType))
-    toxic = materialise(likely_in(texts, toxic_ids, "doc_id").join(toxic_ids, "doc_id", "left_semi"), "toxic-texts")
+    # Not a semi join: Spark would move that before the filter, and all texts with it.
+    toxic = materialise(likely_in(texts, toxic_ids, "doc_id").join(toxic_ids.distinct(), "doc_id"), "toxic-texts")
     toxic_texts, all_texts = toxic.count(), texts.count()
     chosen = choose_features(toxic, texts, toxic_texts, all_texts) if toxic_texts else []
     if not chosen:
