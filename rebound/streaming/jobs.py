@@ -11,6 +11,7 @@ from rebound.functions import predicted_flag
 from rebound.ml.features import fill_inputs
 from rebound.ml.risk_model import return_probability
 from rebound.operators.statistics import finish_statistics, period_label, returned, statistics_aggregates
+from rebound.sources.csv_rows import csv_rows
 from rebound.sources.feed import parse_feed
 from rebound.streaming import sinks, sources
 
@@ -25,7 +26,7 @@ def run_feed_ingest(
     """Import delivered files as they land: one typed row per data line, each file once."""
 
     def parse(batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = parse_feed(batch)
+        rows = parse_feed(csv_rows(batch))
         return rows.withColumn("id", F.col("id") + F.lit(batch_id << BATCH_ID_SHIFT))
 
     stream = sources.landed_files(spark, landing, max_files_per_trigger)
@@ -48,7 +49,7 @@ def run_delivery_scoring(
     """
 
     def score(batch: DataFrame, batch_id: int) -> DataFrame:
-        filled = fill_inputs(parse_feed(batch), medians, "file_name", "line_number", "product_id")
+        filled = fill_inputs(parse_feed(csv_rows(batch)), medians, "file_name", "line_number", "product_id")
         scored = return_probability(model.transform(filled))
         return scored.select("file_name", "line_number", "product_id", "risk_score", predicted_flag(F.col("risk_score"), 0.5).alias("predicted_return"))
 
@@ -89,7 +90,7 @@ def run_feed_reasons(
     """
 
     def counts(batch: DataFrame, batch_id: int) -> DataFrame:
-        rows = parse_feed(batch)
+        rows = parse_feed(csv_rows(batch))
         return (
             rows.where(returned())
             .groupBy(F.coalesce("return_reason", F.lit("Unknown")).alias("return_reason"))

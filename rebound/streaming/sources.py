@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rebound.schema import PURCHASE_SCHEMA
-from rebound.sources.feed import split_delivered
+from rebound.sources.csv_rows import text_lines
 
 # A file source otherwise ignores files dated over a week before the newest one it has seen.  The
 # price is that the query's checkpoint remembers the name of every file.
@@ -14,23 +13,15 @@ ANY_AGE = "36500d"
 
 
 def landed_files(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Delivered files under ``landing`` as a stream of lines.
+    """Delivered files under ``landing`` as a stream of text lines.
 
-    Each file is read whole (a delivered export is one unit of arrival) and split into
-    ``(file_name, file_modified, line_number, line)`` rows, the layout the batch feed
-    parser reads.  ``file_name`` is the path below ``landing``; ``file_modified`` is the
-    arrival time recorded by the file system.
+    A file arrives whole in one micro-batch, where :func:`rebound.sources.csv_rows.csv_rows` finds its
+    rows, in the layout that the batch feed parser reads.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("recursiveFileLookup", "true")
-    reader = reader.option("maxFileAge", ANY_AGE)
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing).select(
-        "value",
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_modification_time").alias("file_modified"),
-    )
-    return split_delivered(files, landing)
+    return text_lines(reader, landing)
 
 
 def arriving_purchases(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
