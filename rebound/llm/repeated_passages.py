@@ -20,7 +20,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebound.llm.storage import materialise, read_table
@@ -30,8 +30,12 @@ REMEMBERED = 500_000
 
 
 class _WordHashes(dict):
+    def __init__(self, seed: int = 0):
+        super().__init__()
+        self.seed = seed
+
     def __missing__(self, word: bytes) -> int:
-        value = xxhash.xxh3_64_intdigest(word)
+        value = xxhash.xxh3_64_intdigest(word, self.seed)
         if len(self) < REMEMBERED:
             self[word] = value
         return value
@@ -42,6 +46,10 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
+def _text_key() -> Column:
+    return F.unhex(F.md5("text"))
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values, so that their order says nothing about the words."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -91,35 +99,41 @@ def _profiles(docs: DataFrame, half: int) -> DataFrame:
             found = pd.DataFrame(rows, columns=["n_words", "sha256", "places", "hashes"], index=batch.index)
             yield pd.concat([batch.astype({"doc_id": "Int64"}), found], axis=1)
 
-    rows = docs.select("doc_id", F.md5("text").alias("text_key"), "text")
-    schema = "doc_id long, text_key string, n_words long, sha256 string, places array<int>, hashes array<long>"
+    rows = docs.select("doc_id", _text_key().alias("text_key"), "text")
+    schema = "doc_id long, text_key binary, n_words long, sha256 string, places array<int>, hashes array<long>"
     return materialise(rows.mapInPandas(run, schema), "passage-profiles")
 
 
-def _recurring(windows: DataFrame) -> DataFrame:
-    """``hash`` of windows in several documents, and the smallest id among those.
+def _recurring(windows: DataFrame, *hashes: str) -> DataFrame:
+    """The ``hashes`` of windows in several documents, and the smallest id among those.
 
     Stored, so that a join with it can split the rows of a passage that most documents share.
     """
-    ids = windows.groupBy("hash").agg(F.min("first").alias("first_with"), F.max("first").alias("last_with"))
-    return materialise(ids.where("first_with < last_with").select("hash", "first_with"), "passage-hashes")
+    ids = windows.groupBy(*hashes).agg(F.min("first").alias("first_with"), F.max("first").alias("last_with"))
+    return materialise(ids.where("first_with < last_with").select(*hashes, "first_with"), "passage-hashes")
 
 
 def _full_windows(candidates: DataFrame, half: int) -> DataFrame:
-    """``text_key``, ``first``, ``hash`` and ``place`` of the full windows around recurring anchors."""
+    """``text_key``, ``first`` and ``place`` of the full windows around recurring anchors, and their hashes.
+
+    ``hash`` and ``check`` have 64 bits each and start from other hashes of the words.  Words are removed
+    where both agree, so that trillions of windows give no false match.
+    """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = _WordHashes()
+        hashes, others = _WordHashes(), _WordHashes(seed=1)
         for batch in batches:
             for key, first, text, places in zip(batch["text_key"], batch["first"], batch["text"], batch["places"]):
-                full = double(half_hashes(words_of(text), hashes, half), half)
+                words = words_of(text)
+                full, check = (double(half_hashes(words, known, half), half) for known in (hashes, others))
                 near = np.zeros(len(full) + half + 1, dtype=np.int64)
                 np.add.at(near, np.maximum(np.asarray(places) - half, 0), 1)
                 np.add.at(near, np.minimum(np.asarray(places) + 1, len(full)), -1)
                 at = np.flatnonzero(np.cumsum(near)[: len(full)])
-                yield pd.DataFrame({"text_key": key, "first": first, "hash": full[at].view(np.int64), "place": at.astype(np.int32)})
+                found = {"hash": full[at].view(np.int64), "check": check[at].view(np.int64), "place": at.astype(np.int32)}
+                yield pd.DataFrame({"text_key": key, "first": first, **found})
 
-    return candidates.select("text_key", "first", "text", "places").mapInPandas(run, "text_key string, first long, hash long, place int")
+    return candidates.select("text_key", "first", "text", "places").mapInPandas(run, "text_key binary, first long, hash long, check long, place int")
 
 
 def _cut(candidates: DataFrame, repeated: DataFrame, window: int) -> DataFrame:
@@ -138,7 +152,7 @@ def _cut(candidates: DataFrame, repeated: DataFrame, window: int) -> DataFrame:
             yield pd.DataFrame(rows, columns=["text_key", "removed", "kept_sha256"])
 
     joined = candidates.select("text_key", "text").join(repeated, "text_key")
-    return joined.select("text_key", "text", "places").mapInPandas(run, "text_key string, removed long, kept_sha256 string")
+    return joined.select("text_key", "text", "places").mapInPandas(run, "text_key binary, removed long, kept_sha256 string")
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -153,17 +167,18 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> Dat
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     profiles = _profiles(docs, half)
     firsts = profiles.where("doc_id is not null").groupBy("text_key").agg(F.min("doc_id").alias("first"))
+    firsts = materialise(firsts, "passage-firsts")  # so that a join can split the copies of one text
     known = profiles.join(firsts, "text_key", "left")
 
     unique = known.where("doc_id = first").select("text_key", "first", F.explode(F.arrays_zip("hashes", "places")).alias("a"))
     halves = unique.select("text_key", "first", F.col("a.hashes").alias("hash"), F.col("a.places").alias("place"))
-    near = halves.join(_recurring(halves), "hash").groupBy("text_key", "first").agg(F.collect_set("place").alias("places"))
-    texts = docs.where("doc_id is not null").withColumn("text_key", F.md5("text")).withColumnRenamed("doc_id", "first")
+    near = halves.join(_recurring(halves, "hash"), "hash").groupBy("text_key", "first").agg(F.collect_set("place").alias("places"))
+    texts = docs.where("doc_id is not null").withColumn("text_key", _text_key()).withColumnRenamed("doc_id", "first")
     candidates = texts.join(near, ["text_key", "first"]).dropDuplicates(["text_key", "first"])
     candidates = materialise(candidates, "passage-candidates")
 
     full = materialise(_full_windows(candidates, half), "passage-windows")
-    repeated = full.join(_recurring(full), "hash").where("first_with < first")
+    repeated = full.join(_recurring(full, "hash", "check"), ["hash", "check"]).where("first_with < first")
     repeated = repeated.groupBy("text_key").agg(F.collect_set("place").alias("places"))
     cut = _cut(candidates, repeated, window)
 
