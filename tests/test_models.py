@@ -131,6 +131,14 @@ def test_silhouette_matches_numpy(spark):
     assert got == pytest.approx(float(np.mean(s)), abs=1e-9)
 
 
+def test_exact_silhouette_copies_no_points(spark):
+    df = spark.range(5000).selectExpr("id", "cast(id % 2 as int) cluster", *[f"cast(id % 7 as double) {c}" for c in segments.DIMENSIONS])
+    blocks = lambda size: segments.silhouette_scores(df, block_size=size)
+    assert "Generate" not in blocks(100)._jdf.queryExecution().toString()
+    few, many = (blocks(size).agg(F.sum("s"), F.count("*"), F.countDistinct("id")).first() for size in (5000, 100))
+    assert few[0] == pytest.approx(many[0]) and few[1:] == many[1:] == (5000, 5000)
+
+
 def test_impute_fills_with_batch_median(spark):
     from tests.test_analytics import EDGE_ROWS, _d
     from rebound.schema import PURCHASE_SCHEMA
