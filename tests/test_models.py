@@ -178,6 +178,15 @@ def test_reloaded_model_scores_the_same(spark, tiny_dir):
     assert before.keys() == after.keys() and all(abs(before[k] - after[k]) <= 1e-12 * max(1.0, abs(before[k])) for k in before)
 
 
+def test_rows_to_learn_from_are_dealt_by_their_number(spark, tiny_dir, monkeypatch):
+    from rebound.ml import risk_model
+
+    monkeypatch.setattr(feats, "ROWS_PER_TASK", 100)
+    purchases = read_purchases(spark, tiny_dir)
+    split = risk_model.prepare_split(purchases)
+    assert split.rdd.getNumPartitions() == math.ceil(split.count() / 100) > spark.sparkContext.defaultParallelism
+
+
 def test_training_metric_laws(spark, tiny_dir):
     from rebound.ml import risk_model
 
