@@ -82,3 +82,13 @@ def test_csv_round_trip_without_header(spark, odd_dir):
     write_csv(purchases, folder, sep="|", header=False)
     back = read_csv(spark, folder, PURCHASE_SCHEMA, sep="|", header=False)
     assert back.count() == purchases.count() and back.exceptAll(purchases).count() == 0
+
+
+def test_exported_files_stay_small(spark, monkeypatch):
+    from rebound.context import run_dir
+    from rebound.sources import export
+
+    monkeypatch.setattr(export, "ROWS_PER_FILE", 10)
+    rows = spark.range(0, 95, 1, 1)
+    read = export.read_csv(spark, export.write_csv(rows, run_dir(spark, "test_export")), rows.schema)
+    assert len(read.inputFiles()) == 10 and sorted(r.id for r in read.collect()) == list(range(95))
