@@ -7,7 +7,7 @@ share of all rows is combined inside each task before the shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebound.functions import reason_present, rounded_quotient
@@ -121,15 +121,21 @@ def feature_values(purchases: DataFrame) -> DataFrame:
     return purchases.select("id", *MODEL_INPUTS)
 
 
+def row_digest() -> list[Column]:
+    """128 bits in two columns, ``digest_1`` and ``digest_2``, that are equal for rows equal in all 15 purchase columns."""
+    columns = [c for c in PURCHASE_FIELDS if c != "id"]
+    missing = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])  # hashes skip NULLs
+    return [F.xxhash64(F.lit(seed), missing, *columns).alias(f"digest_{seed}") for seed in (1, 2)]
+
+
 def repeat_imports(purchases: DataFrame) -> DataFrame:
     """Rows equal to an earlier-loaded row in all 15 purchase columns, with that row's id.
 
-    The first copy of each distinct row is found by a grouped minimum (partial aggregation
-    keeps a much-repeated row cheap) and rows join it on the 15 columns, NULLs equal.
+    Rows are compared by a 128-bit digest, so only ids and digests are shuffled.  The first copy is found
+    by a grouped minimum (partial aggregation keeps a much-repeated row cheap).
     """
-    columns = [c for c in PURCHASE_FIELDS if c != "id"]
-    first = purchases.groupBy(*columns).agg(F.min("id").alias("first_id"))
-    keyed = purchases.alias("p").join(
-        first.alias("f"), [F.col(f"p.{c}").eqNullSafe(F.col(f"f.{c}")) for c in columns]
-    )
-    return keyed.where(F.col("p.id") > F.col("f.first_id")).select(F.col("p.id").alias("id"), F.col("f.first_id").alias("first_id"))
+    digests = ["digest_1", "digest_2"]
+    keyed = purchases.select("id", *row_digest())
+    first = keyed.groupBy(*digests).agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+    repeated = first.where("last_id > first_id").drop("last_id")
+    return keyed.join(repeated, digests).where("id > first_id").select("id", "first_id")

@@ -162,3 +162,9 @@ def test_breakdown_counts_plus_null_rows_equal_table(spark, odd_dir):
         by_field[r.field_name] = by_field.get(r.field_name, 0) + r.records
     for field, records in by_field.items():
         assert records + purchases.where(F.col(field).isNull()).count() == total
+
+
+def test_repeats_are_found_without_shuffling_whole_rows(spark, edge):
+    plan = products.repeat_imports(edge)._jdf.queryExecution().executedPlan().toString()
+    dealt = [line for line in plan.splitlines() if "hashpartitioning" in line]
+    assert dealt and all("digest_1" in line and "return_reason" not in line for line in dealt)
