@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from rebound.context import run_dir
 from rebound.functions.parsing import strip_white_space
+from rebound.operators.products import row_digest
 from rebound.schema import FILTER_DIMENSIONS, PURCHASE_COLUMNS
 
 # What a purchase row can't be; NULLs break no rule.
@@ -35,7 +36,7 @@ def respellings(rows: DataFrame, columns: tuple[str, ...] = FILTER_DIMENSIONS) -
     rows that differ in more than their id.
     """
     texts = F.array(*[F.struct(F.lit(c).alias("column_name"), strip_white_space(F.col(c)).alias("spelling")) for c in columns])
-    used = rows.select(*PURCHASE_COLUMNS).distinct().select(F.inline(texts)).where("spelling <> ''")
+    used = rows.select(*row_digest(), *columns).distinct().select(F.inline(texts)).where("spelling <> ''")
     counts = used.groupBy("column_name", "spelling").agg(F.count(F.lit(1)).alias("n"))
     values = counts.groupBy("column_name", same_value(F.col("spelling")).alias("value"))
     best = values.agg(F.min_by("spelling", F.struct(-F.col("n"), "spelling")).alias("preferred"), F.collect_list("spelling").alias("spellings"))

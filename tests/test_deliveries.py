@@ -86,3 +86,11 @@ def test_a_delivery_can_come_twice(spark, tiny_dir, feed):
     assert rows_of(deliveries.refresh_profiles(purchases, again, run_dir(spark, "twice"))) == rows_of(once)
     assert once.where("product_id = 'P1'").select("records", "returns").first() == (1, 1)
     assert once.where("product_id in ('P2', 'P4', 'P5')").isEmpty()
+
+
+def test_spellings_are_counted_without_shuffling_whole_rows(spark, tiny_dir):
+    from rebound.operators.cleaning import respellings
+    from rebound.sources.tables import read_purchases
+
+    plan = respellings(read_purchases(spark, tiny_dir))._jdf.queryExecution().executedPlan().toString()
+    assert not any("return_reason" in line for line in plan.splitlines() if "hashpartitioning" in line)
