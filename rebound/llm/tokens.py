@@ -136,6 +136,7 @@ def encode_batches(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tup
             if end > start:
                 rows = batch.slice(start, end - start)
                 yield rows, encode(rows["text"])
+                pa.default_memory_pool().release_unused()  # freed columns otherwise stay with the worker
 
 
 def vocabulary(name: str, folder: str | None = None) -> str:
