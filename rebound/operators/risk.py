@@ -39,50 +39,49 @@ def high_risk_products(scored: DataFrame, top_n: int = 10) -> DataFrame:
 NOT_RECORDED = "Not recorded"
 
 
-def _reason_groups(scored: DataFrame, with_reasons: bool = True) -> DataFrame:
+def _reason_groups(ranked: DataFrame, with_reasons: bool = True) -> DataFrame:
     """Rows aggregated by (product, reason of a returned row; NULL as 'Not recorded').
 
-    Everything the risk views need is carried: score sums, row and return counts, decimal
-    sums for exact means, and for each attribute its first non-NULL value with that row's id.
+    Everything the risk views need is carried: ``mean_risk``, return counts, decimal sums
+    for exact means, and for each attribute its first non-NULL value with that row's id.
     """
     decimal = "decimal(24,6)"
     reason = F.when(F.col("is_returned") == 1, F.coalesce("return_reason", F.lit(NOT_RECORDED)))
     if not with_reasons:
         reason = F.lit(None).cast("string")
-    aggs = [
-        F.sum("risk_score").alias("risk_sum"),
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("is_returned") == 1).alias("r"),
-    ]
+    aggs = [F.count_if(F.col("is_returned") == 1).alias("r")]
     for column in ("category", "brand", "season"):
         known = F.when(F.col(column).isNotNull(), F.col("id"))
         aggs += [F.min_by(F.col(column), known).alias(column), F.min(known).alias(f"{column}_id")]
     for column, name in (("current_price", "price"), ("markdown_percentage", "markdown"), ("customer_rating", "rating")):
         aggs += [F.sum(F.col(column).try_cast(decimal)).alias(f"{name}_sum"), F.count(column).alias(f"{name}_n")]
-    return scored.where(F.col("product_id").isNotNull()).groupBy("product_id", reason.alias("reason")).agg(*aggs)
+    return ranked.groupBy("product_id", "mean_risk", reason.alias("reason")).agg(*aggs)
 
 
 def _details(scored: DataFrame, top_n: int, with_reasons: bool = True) -> DataFrame:
     """Top products with first known attributes, exact means and (optionally) top reason;
-    keeps ``mean_risk`` (unrounded) and ``rank``.  One scan of the scored rows."""
-    groups = _reason_groups(scored, with_reasons)
+    keeps ``mean_risk`` (unrounded) and ``rank``.
+
+    Products are ranked by their scores alone, and only the rows of the top ones are read further:
+    aggregating texts would make each task sort all its rows in memory."""
+    means = scored.where(F.col("product_id").isNotNull()).groupBy("product_id").agg((F.sum("risk_score") / F.count(F.lit(1))).alias("mean_risk"))
+    top = means.orderBy(F.desc("mean_risk"), "product_id").limit(top_n)
+    groups = _reason_groups(scored.join(F.broadcast(top), "product_id"), with_reasons)
     rank_reason = F.when(F.col("reason").isNotNull(), F.struct(-F.col("r"), F.col("reason")))
 
     def exact(name: str) -> F.Column:
         return rounded_quotient(F.sum(f"{name}_sum"), F.sum(f"{name}_n"), 2)
 
-    per_product = groups.groupBy("product_id").agg(
-        (F.sum("risk_sum") / F.sum("n")).alias("mean_risk"),
+    details = groups.groupBy("product_id", "mean_risk").agg(
         *[F.min_by(F.col(c), F.col(f"{c}_id")).alias(c) for c in ("category", "brand", "season")],
         exact("price").alias("avg_price"),
         exact("markdown").alias("avg_markdown"),
         exact("rating").alias("avg_rating"),
         F.min_by("reason", rank_reason).alias("top_reason"),
     )
-    top = per_product.orderBy(F.desc("mean_risk"), "product_id").limit(top_n)
     rank = F.row_number().over(Window.orderBy(F.desc("mean_risk"), "product_id"))
     return (
-        top.withColumn("rank", rank.cast("int"))
+        details.withColumn("rank", rank.cast("int"))
         .withColumn("avg_risk_score", round_half_even("mean_risk", 4))
         .withColumn("top_reason", F.coalesce("top_reason", F.lit(NO_RETURNS)))
     )
