@@ -83,13 +83,12 @@ def product_profile(purchases: DataFrame) -> DataFrame:
 
 
 def product_catalog(purchases: DataFrame) -> DataFrame:
-    """One record per product code: the ten attributes of its lowest-id row, taken together."""
-    return (
-        purchases.where(F.col("product_id").isNotNull())
-        .groupBy("product_id")
-        .agg(F.min_by(F.struct(*MODEL_INPUTS), "id").alias("first"))
-        .select("product_id", *[F.col(f"first.{c}").alias(c) for c in MODEL_INPUTS])
-    )
+    """One record per product code: the ten attributes of its lowest-id row, taken together.
+
+    The lowest ids are found first.  Aggregating texts would make each task sort all its rows in memory.
+    """
+    first = purchases.where(F.col("product_id").isNotNull()).groupBy("product_id").agg(F.min("id").alias("id"))
+    return first.join(purchases, ["product_id", "id"], "left").select("product_id", *MODEL_INPUTS).dropDuplicates(["product_id"])
 
 
 def return_reason_audit(purchases: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rebound.operators import risk
+from rebound.operators import products, risk
 from rebound.sources.tables import read_purchases
 
 
@@ -23,7 +23,18 @@ def sorted_scans(df: DataFrame) -> int:
     return found
 
 
+def test_product_catalog_sorts_no_scanned_rows(spark, small_dir):
+    assert sorted_scans(products.product_catalog(read_purchases(spark, small_dir))) == 0
+
+
 @pytest.mark.parametrize("view", [risk.high_risk_details, risk.risk_with_top_reason])
 def test_risk_details_sort_no_scanned_rows(spark, small_dir, view):
     scored = read_purchases(spark, small_dir).withColumn("risk_score", F.col("id") % 100 / 100)
     assert sorted_scans(view(scored, 20)) == 0
+
+
+def test_catalog_takes_one_row_per_product_when_ids_repeat(spark):
+    columns = [f"{c} {t}" for c, t in zip(["id", "product_id", *products.MODEL_INPUTS], ["long", *["string"] * 6, *["double"] * 3, "int", "double"])]
+    row = lambda id, product, category: (id, product, category, "b", "s", "m", "red", 9.0, 0.0, 9.0, 1, 4.0)
+    df = spark.createDataFrame([row(1, "P", None), row(1, "P", None), row(2, "P", "Shoes"), row(3, None, "Bags")], ", ".join(columns))
+    assert [(r.product_id, r.category, r.brand) for r in products.product_catalog(df).collect()] == [("P", None, "b")]
