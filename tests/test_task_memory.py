@@ -27,7 +27,7 @@ def test_product_catalog_sorts_no_scanned_rows(spark, small_dir):
     assert sorted_scans(products.product_catalog(read_purchases(spark, small_dir))) == 0
 
 
-@pytest.mark.parametrize("view", [risk.high_risk_details, risk.risk_with_top_reason])
+@pytest.mark.parametrize("view", [risk.high_risk_details, risk.risk_with_top_reason, risk.risk_tiers])
 def test_risk_details_sort_no_scanned_rows(spark, small_dir, view):
     scored = read_purchases(spark, small_dir).withColumn("risk_score", F.col("id") % 100 / 100)
     assert sorted_scans(view(scored, 20)) == 0
