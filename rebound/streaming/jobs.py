@@ -91,11 +91,9 @@ def run_feed_reasons(
 
     def counts(batch: DataFrame, batch_id: int) -> DataFrame:
         rows = parse_feed(csv_rows(batch))
-        return (
-            rows.where(returned())
-            .groupBy(F.coalesce("return_reason", F.lit("Unknown")).alias("return_reason"))
-            .agg(F.count(F.lit(1)).alias("count"))
-        )
+        # Filtering the rows before they are grouped would parse each line again for the filter.
+        reasons = rows.groupBy(F.coalesce("return_reason", F.lit("Unknown")).alias("return_reason"))
+        return reasons.agg(F.count_if(returned()).alias("count")).where("count > 0")
 
     stream = sources.landed_files(spark, landing, max_files_per_trigger)
     sinks.start(stream, output, checkpoint, "append", counts).awaitTermination()

@@ -146,3 +146,9 @@ def test_interrupted_incremental_run_is_invisible_and_retried(spark, small_dir):
     assert loaded.count() == feed.parse_feed(lines).count()
     assert loaded.where(F.col("file_name") == names[0]).select("line_number").distinct().count() == \
         loaded.where(F.col("file_name") == names[0]).count()
+
+
+def test_lines_stay_where_they_are_read(spark, tiny_dir):
+    # Sending the lines to the few files instead would leave all parsing to one task.
+    plan = feed.parse_feed(read_feed_lines(spark, tiny_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert "rightHint=(strategy=broadcast)" in plan
