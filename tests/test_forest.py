@@ -10,7 +10,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from rebound.ml import risk_model
-from rebound.ml.forest import OneHotForest, best_splits, merged, tried_features
+from rebound.ml.forest import OneHotForest, best_splits, merged, summed, tried_features
 from rebound.schema import CATEGORICAL_FEATURES, LABEL, NUMERIC_FEATURES
 
 
@@ -40,6 +40,17 @@ def test_best_split_of_each_node_matches_a_search_over_all_tests():
         assert right.tolist() == np.bincount(labels[passes], weights[passes], 2).tolist()
 
 
+@pytest.mark.parametrize("places", [50, 10**12])
+def test_values_are_summed_by_key_however_far_apart_keys_are(places):
+    rng = np.random.default_rng(2)
+    keys, values = rng.integers(0, places, 300), rng.integers(1, 9, 300).astype(float)
+    expected = {}
+    for key, value in zip(keys.tolist(), values.tolist()):
+        expected[key] = expected.get(key, 0.0) + value
+    found, sums = summed(keys, values)
+    assert list(zip(found.tolist(), sums.tolist())) == sorted(expected.items())
+
+
 def test_every_node_tries_the_same_number_of_different_features():
     tried = tried_features(np.random.default_rng(1), 5000, 20, 5)
     assert set(tried.sum(axis=1)) == {5}
