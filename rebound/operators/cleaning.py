Group only rows that may repeat when cleaning purchases

Symptom: clean_purchases spills to disk, because two of its steps hold nearly the whole rows of a task in memory to find repeats among them.
Evidence: With 5,000,000 rows and about 180 MB of execution memory a task, the event log has 969 MB spilled and 605 MB shuffled. The stages that spill group all rows by their texts, though only about 1 % of the rows are repeats.
Fix: Rows are first counted by a 64-bit number made of their columns without case and white space. Only rows that share a number are grouped by their columns; all others go on without a shuffle. Texts are counted before they are trimmed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2157 -> 1972 s, shuffle 6.24 -> 0.77 GB, spill 2.13 -> 0.00 GB, read 2.87 -> 6.18 GB, longest task 68 -> 45 s, peak JVM execution memory of a task 1037 -> 336 MB; at 6 GB of input CPU 12291 -> 10826 s, shuffle 38.94 -> 30.94 GB, spill 30.52 -> 0.00 GB, read 17.38 -> 43.58 GB, longest task 77 -> 44 s, peak JVM execution memory of a task 1518 -> 503 MB; with hot keys, at 1 GB of input CPU 2412 -> 2081 s, shuffle 7.13 -> 0.71 GB, spill 3.10 -> 0.00 GB, read 2.85 -> 8.17 GB, longest task 88 -> 46 s, peak JVM execution memory of a task 1109 -> 336 MB.

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rebound.context import run_dir
-from rebound.functions.parsing import strip_white_space
+from rebound.functions.parsing import WHITE_SPACE_CLASS, strip_white_space
 from rebound.operators.products import row_digest
-from rebound.schema import FILTER_DIMENSIONS, PURCHASE_COLUMNS
+from rebound.schema import FILTER_DIMENSIONS, PURCHASE_COLUMNS, PURCHASE_TYPES
 
 # What a purchase row can't be; NULLs break no rule.
 RULES: dict[str, str] = {
@@ -29,15 +29,40 @@ def same_value(text: Column) -> Column:
     return F.lower(strip_white_space(text))
 
 
-def respellings(rows: DataFrame, columns: tuple[str, ...] = FILTER_DIMENSIONS) -> DataFrame:
+def may_repeat(rows: DataFrame) -> DataFrame:
+    """Store ``rows`` with ``may_repeat``: false if no other row can equal theirs once spellings are merged.
+
+    Rows are compared by one number each, so that a task holds no texts of the rows it has seen.  Different
+    rows that share a number are only marked needlessly.
+    """
+    spark = rows.sparkSession
+    # Without case and white space all spellings of a value agree, and so do NULL and empty text.
+    names = F.regexp_replace(F.concat_ws("", *[F.lower(c) for c in FILTER_DIMENSIONS]), f"{WHITE_SPACE_CLASS}+", "")
+    others = [c for c in PURCHASE_COLUMNS if c not in FILTER_DIMENSIONS]
+    numbered = rows.withColumn("number", F.xxhash64(names, *others))
+    path = run_dir(spark, "may_repeat")
+    shared = numbered.groupBy("number").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared.select("number", F.lit(True).alias("shared")).write.parquet(f"{path}/numbers")
+    marked = numbered.join(spark.read.parquet(f"{path}/numbers"), "number", "left")
+    marked.select(*rows.columns, F.col("shared").isNotNull().alias("may_repeat")).write.parquet(f"{path}/rows")
+    return spark.read.parquet(f"{path}/rows")
+
+
+def respellings(rows: DataFrame, columns: tuple[str, ...] = FILTER_DIMENSIONS, unique: DataFrame | None = None) -> DataFrame:
     """(column_name, spelling, preferred) for trimmed spellings that aren't the preferred one.
 
     That is the most frequent spelling of a value in its column, the smallest among equals, over
-    rows that differ in more than their id.
+    rows that differ in more than their id.  Rows known to do so can be given as ``unique``; they are
+    counted without being compared.
     """
-    texts = F.array(*[F.struct(F.lit(c).alias("column_name"), strip_white_space(F.col(c)).alias("spelling")) for c in columns])
-    used = rows.select(*row_digest(), *columns).distinct().select(F.inline(texts)).where("spelling <> ''")
-    counts = used.groupBy("column_name", "spelling").agg(F.count(F.lit(1)).alias("n"))
+    different = rows.select(*row_digest(), *columns).distinct().select(*columns)
+    if unique is not None:
+        different = different.union(unique.select(*columns))
+    # Texts are counted as stored first, so that each is trimmed once and not in every row.
+    texts = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")) for c in columns])
+    stored = different.select(F.inline(texts)).groupBy("column_name", "text").agg(F.count(F.lit(1)).alias("n"))
+    spelt = stored.withColumn("spelling", strip_white_space(F.col("text"))).where("spelling <> ''")
+    counts = spelt.groupBy("column_name", "spelling").agg(F.sum("n").alias("n"))
     values = counts.groupBy("column_name", same_value(F.col("spelling")).alias("value"))
     best = values.agg(F.min_by("spelling", F.struct(-F.col("n"), "spelling")).alias("preferred"), F.collect_list("spelling").alias("spellings"))
     return best.select("column_name", F.explode("spellings").alias("spelling"), "preferred").where("spelling <> preferred")
@@ -61,6 +86,12 @@ def without_repeats(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PURCHASE_COLUMNS).agg(F.min("id").alias("id")).select("id", *PURCHASE_COLUMNS)
 
 
+def with_plain_zeros(rows: DataFrame) -> DataFrame:
+    """``rows`` with 0.0 for -0.0, as grouping them would give."""
+    plain = [F.col(c) + F.lit(0.0) if PURCHASE_TYPES[c].simpleString() == "double" else F.col(c) for c in PURCHASE_COLUMNS]
+    return rows.select("id", *[value.alias(c) for value, c in zip(plain, PURCHASE_COLUMNS)])
+
+
 def clean_purchases(purchases: DataFrame, target: str) -> DataFrame:
     """Write the clean table and the quarantined rows below ``target``; return the clean rows.
 
@@ -70,8 +101,11 @@ def clean_purchases(purchases: DataFrame, target: str) -> DataFrame:
     checked = broken_rules(purchases.select("id", *PURCHASE_COLUMNS))
     checked.where(F.size("broken_rules") > 0).write.parquet(f"{target}/quarantined_purchases")
     possible = checked.where(F.size("broken_rules") == 0).drop("broken_rules")
+    marked = may_repeat(possible)
+    repeats, unique = marked.where("may_repeat"), marked.where("not may_repeat")
     path = run_dir(spark, "respellings")
-    respellings(possible).write.parquet(path)
-    clean = without_repeats(merge_spellings(possible, spark.read.parquet(path)))
+    respellings(repeats, unique=unique).write.parquet(path)
+    respelt = spark.read.parquet(path)
+    clean = without_repeats(merge_spellings(repeats, respelt)).union(with_plain_zeros(merge_spellings(unique, respelt)))
     clean.write.parquet(f"{target}/clean_purchases")
     return spark.read.parquet(f"{target}/clean_purchases")

@@ -38,6 +38,29 @@ def test_preferred_spelling_counts_repeated_rows_once(spark):
     assert [tuple(r) for r in aside] == [(7, ["rating_range"])]
 
 
+def test_only_rows_that_may_repeat_are_grouped(spark, small_dir, monkeypatch):
+    grouped, group = [], cleaning.without_repeats
+    monkeypatch.setattr(cleaning, "without_repeats", lambda rows: grouped.append(rows.count()) or group(rows))
+    purchases = read_purchases(spark, small_dir)
+    clean = cleaning.clean_purchases(purchases, run_dir(spark, "grouped"))
+    assert 0 < purchases.count() - clean.count() < grouped[0] < purchases.count() / 10
+
+
+def test_odd_rows_are_cleaned(spark):
+    def row(i, **values):
+        return tuple(({"id": i, "is_returned": 0} | values).get(f.name) for f in PURCHASE_SCHEMA)
+
+    rows = [row(1), row(2, season=" ", size="")]  # NULL and empty text are one value
+    rows += [row(3, brand="\tΟΔΟΣ"), row(4, brand="οδος\u3000"), row(5, brand="ΟΔΟΣ", stock_quantity=1)]
+    rows += [row(6, current_price=-0.0), row(7, current_price=0.0), row(8, current_price=-0.0, stock_quantity=1)]
+    rows += [row(9, current_price=float("nan")), row(10, current_price=float("nan"))]
+    rows += [row(11, color="Red"), row(11, color="Red"), row(12, size="Red")]
+    clean = cleaning.clean_purchases(spark.createDataFrame(rows, PURCHASE_SCHEMA), run_dir(spark, "odd-rows"))
+    kept = {r["id"]: r for r in clean.collect()}
+    assert sorted(r["id"] for r in clean.collect()) == [1, 3, 5, 6, 8, 9, 11, 12]
+    assert str(kept[6]["current_price"]) == str(kept[8]["current_price"]) == "0.0"
+
+
 @pytest.fixture(scope="module")
 def feed(spark):
     lines = [
