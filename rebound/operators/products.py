Profile products and check deliveries without sorting whole tasks

Symptom: nightly_refresh spills to disk; besides cleaning, its product profiles and its import of checked lines sort all rows of a task in memory.
Evidence: With 5,000,000 rows and about 180 MB of execution memory a task, product_profile alone spilled 104 MB in a sorted aggregation. Writing checked lines into two folders sorted up to 92 MB in a task.
Fix: Category and brand are now group keys of the first aggregation, so that it needs no sort. Checked lines are written to one folder, with a column for sound lines.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3206 -> 2990 s, shuffle 8.02 -> 2.04 GB, spill 2.13 -> 0.00 GB, read 3.88 -> 7.59 GB, longest task 71 -> 42 s, peak JVM execution memory of a task 1020 -> 503 MB; at 6 GB of input CPU 16030 -> 15296 s, shuffle 52.88 -> 46.33 GB, spill 32.90 -> 0.00 GB, read 23.58 -> 52.77 GB, longest task 97 -> 110 s, peak JVM execution memory of a task 1040 -> 505 MB; with hot keys, at 1 GB of input CPU 3326 -> 3160 s, shuffle 8.96 -> 2.08 GB, spill 4.32 -> 0.00 GB, read 3.84 -> 9.58 GB, longest task 85 -> 44 s, peak JVM execution memory of a task 1143 -> 503 MB.

@@ -37,15 +37,17 @@ def product_profile(purchases: DataFrame) -> DataFrame:
     """Every product: rows, returns, return %, mean price and rating, top non-NULL reason
     ('N/A' if none) and category and brand of its lowest-id row.
 
-    One scan: rows are first aggregated by (product, reason of a returned row), which map-side
-    combining keeps cheap even for a product holding a large share of all rows; the small
-    result is then rolled up per product, where the reason groups give the top reason.
+    One scan: rows are first aggregated by (product, reason of a returned row, category, brand), which
+    map-side combining keeps cheap even for a product holding a large share of all rows; the small
+    result is then rolled up per reason and per product, where the reason groups give the top reason.
+    Category and brand are group keys because a first value of texts would make each task sort all its
+    rows in memory.
     """
     decimal = "decimal(24,6)"
     reason = F.when(returned(), F.col("return_reason"))
     groups = (
         purchases.where(F.col("product_id").isNotNull())
-        .groupBy("product_id", reason.alias("reason"))
+        .groupBy("product_id", reason.alias("reason"), "category", "brand")
         .agg(
             F.count(F.lit(1)).alias("n"),
             F.count_if(returned()).alias("r"),
@@ -54,9 +56,11 @@ def product_profile(purchases: DataFrame) -> DataFrame:
             F.sum(F.col("customer_rating").try_cast(decimal)).alias("rating_sum"),
             F.count("customer_rating").alias("rating_n"),
             F.min("id").alias("first_id"),
-            F.min_by(F.struct("category", "brand"), "id").alias("first"),
         )
     )
+    sums = [F.sum(c).alias(c) for c in ("n", "r", "price_sum", "price_n", "rating_sum", "rating_n")]
+    first = F.min_by(F.struct("category", "brand"), "first_id").alias("first")
+    groups = groups.groupBy("product_id", "reason").agg(*sums, F.min("first_id").alias("first_id"), first)
     rank = F.when(F.col("reason").isNotNull(), F.struct(-F.col("r"), F.col("reason")))
     per_product = groups.groupBy("product_id").agg(
         F.sum("n").alias("records"),

@@ -25,7 +25,8 @@ def import_checked(feed: DataFrame, target: str, above: int = 0) -> DataFrame:
     """
     spark = feed.sparkSession
     checked = checked_feed(feed).withColumn("id", F.col("id") + F.lit(above))
-    checked.withColumn("sound", F.size("faults") == 0).write.partitionBy("sound").parquet(f"{target}/checked_lines")
+    # A folder each for sound and faulty lines would make each task sort all its lines before writing.
+    checked.withColumn("sound", F.size("faults") == 0).write.parquet(f"{target}/checked_lines")
     rows = spark.read.schema(checked.schema.add("sound", "boolean")).parquet(f"{target}/checked_lines")
     rows.where("sound").select("id", *PURCHASE_COLUMNS).write.mode("append").parquet(f"{target}/purchases")
     return rows.where("not sound").select("file_name", "line_number", F.inline("faults"))

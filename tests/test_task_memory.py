@@ -27,6 +27,18 @@ def test_product_catalog_sorts_no_scanned_rows(spark, small_dir):
     assert sorted_scans(products.product_catalog(read_purchases(spark, small_dir))) == 0
 
 
+def test_product_profile_sorts_no_scanned_rows(spark, small_dir):
+    assert sorted_scans(products.product_profile(read_purchases(spark, small_dir))) == 0
+
+
+def test_profile_of_a_product_with_several_brands(spark):
+    columns = "id long, product_id string, category string, brand string, current_price double, customer_rating double, is_returned int, return_reason string"
+    rows = [(3, "P", "Shoes", "b", 1.0, None, 1, "Late"), (2, "P", None, "a", 2.0, 4.0, 1, "Late"), (4, "P", "Shoes", "a", None, 5.0, 1, "Size")]
+    rows += [(5, "P", "Shoes", "a", 3.0, 5.0, 1, "Size"), (6, "P", "Bags", "c", 3.0, 5.0, 1, "Late"), (7, None, "Bags", "c", 3.0, 5.0, 0, None)]
+    found = products.product_profile(spark.createDataFrame(rows, columns)).collect()
+    assert [tuple(r) for r in found] == [("P", 5, 5, 100.0, 2.25, 4.8, "Late", None, "a")]
+
+
 @pytest.mark.parametrize("view", [risk.high_risk_details, risk.risk_with_top_reason, risk.risk_tiers])
 def test_risk_details_sort_no_scanned_rows(spark, small_dir, view):
     scored = read_purchases(spark, small_dir).withColumn("risk_score", F.col("id") % 100 / 100)
